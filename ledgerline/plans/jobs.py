@@ -349,7 +349,7 @@ def stream_payment_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
     root = new_workspace(tune(spark), "payment-stream")
     return run_payment_rollup(
-        spark, f"{folder.rstrip('/')}/raw_transactions.parquet", f"{root}/state", f"{root}/checkpoint"
+        spark, folder, f"{root}/state", f"{root}/checkpoint", file_pattern="raw_transactions.parquet"
     )
 
 
@@ -360,7 +360,7 @@ def stream_transaction_quality(spark: SparkSession, folder: str) -> DataFrame:
 
     root = new_workspace(tune(spark), "quality-stream")
     return run_transaction_quality(
-        spark, f"{folder.rstrip('/')}/raw_transactions.parquet", f"{root}/issues", f"{root}/checkpoint"
+        spark, folder, f"{root}/issues", f"{root}/checkpoint", file_pattern="raw_transactions.parquet"
     )
 
 

@@ -126,9 +126,11 @@ class PaymentRollupState:
 
 
 def run_payment_rollup(
-    spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> DataFrame:
-    """Process every transaction file available under ``source`` and return the rollup.
+    """Process every transaction file available under ``source`` (those matching
+    ``file_pattern`` when given) and return the rollup.
 
     Can be called again after new files land, or after a stop: the stream resumes
     from ``checkpoint`` and the state from ``state_root``.
@@ -137,6 +139,8 @@ def run_payment_rollup(
     reader = spark.readStream.schema(schemas.RAW_TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(lambda df, batch_id: state.fold(df, batch_id))

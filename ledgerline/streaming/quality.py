@@ -33,12 +33,16 @@ def transaction_row_issues(tx: DataFrame) -> DataFrame:
 
 
 def run_transaction_quality(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> DataFrame:
-    """Check every transaction file available under ``source``; return all issues so far."""
+    """Check every transaction file under ``source`` (those matching ``file_pattern``
+    when given); return all issues so far."""
     reader = spark.readStream.schema(schemas.RAW_TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     query = (
         transaction_row_issues(reader.parquet(source))
         .writeStream.format("parquet")
