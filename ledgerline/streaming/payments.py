@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline import schemas
+from ledgerline.schemas import _schema
 from ledgerline.plans.rules import PAYMENT_STATUSES
 
 c = F.col
 
-KEYS = StructType.fromDDL("sub_id BIGINT, tx_date DATE, status STRING, tx_id BIGINT, amount DECIMAL(10,2)")
-ROLLUP = StructType.fromDDL(
+KEYS = _schema("sub_id BIGINT, tx_date DATE, status STRING, tx_id BIGINT, amount DECIMAL(10,2)")
+ROLLUP = _schema(
     "sub_id BIGINT, success_count BIGINT, failed_count BIGINT, refunded_count BIGINT, success_amount DECIMAL(38,2)"
 )
 
