@@ -267,16 +267,26 @@ def rerun_without_changes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(parts)
 
 
+# Replayed warehouses of this process, by application and source folder. A replay is
+# deterministic for read-only sources, so the jobs that inspect its final state share it.
+_REPLAYS: dict[tuple[str, str], str] = {}
+
+
 def _replay(spark: SparkSession, folder: str, label: str, with_edits: bool = True) -> Warehouse:
     """One load per completed-run boundary of the source run log, then one at the
     latest landing time; each sees the raw state (patched by edits) at its boundary."""
     spark = tune(spark)
+    memo = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if with_edits and memo in _REPLAYS:
+        return Warehouse(spark, _REPLAYS[memo])
     last = latest_input_landing(spark, folder) if with_edits else latest_landing(read_raw(spark, folder))
     wh = Warehouse(spark, new_workspace(spark, label))
     for bound in completed_boundaries(spark, folder, last):
         raw = patched_raw(spark, folder, bound) if with_edits else read_raw(spark, folder).landed_by(bound)
         run_load(wh, raw, bound)
         spark.catalog.clearCache()
+    if with_edits:
+        _REPLAYS[memo] = wh.root
     return wh
 
 
