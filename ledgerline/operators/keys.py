@@ -21,9 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BUCKETS = 1024
+COARSE_BUCKETS = 64
 TARGET_BUCKET_ROWS = 2_000_000
 
 
+def _probs(buckets: int) -> list[float]:
+    return [i / buckets for i in range(1, buckets)]
+
+
 def _bucket_expr(c: Column, bounds: list) -> Column:
     """Index of the range that ``c`` falls in, as a balanced tree of comparisons."""
 
@@ -54,23 +59,28 @@ def assign_surrogates(
     """
     new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
     first = order_cols[0]
-    probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
     stats = new_rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(first), probs, 10_000).alias("q"),
+        F.percentile_approx(F.col(first), _probs(COARSE_BUCKETS), 10_000).alias("q"),
     )
     if issued is not None:
         stats = stats.crossJoin(issued.agg(F.max(key_col).alias("start")))
     stats = stats.first()
     start = int(stats["start"] or 0) if issued is not None else 0
     n = stats["n"]
-    if n > target_bucket_rows:
-        wanted = min(MAX_BUCKETS, math.ceil(n / target_bucket_rows))
-        step = MAX_BUCKETS / wanted
-        picked = [stats["q"][int(round(i * step)) - 1] for i in range(1, wanted)]
-        bounds = sorted({b for b in picked if b is not None})
-    else:
+    wanted = min(MAX_BUCKETS, math.ceil(n / target_bucket_rows)) if n else 1
+    if wanted <= 1:
         bounds = []
+    else:
+        quantiles, resolution = stats["q"], COARSE_BUCKETS
+        if wanted > COARSE_BUCKETS:
+            # Only very large inputs need the fine quantiles (a second small action).
+            resolution = MAX_BUCKETS
+            quantiles = new_rows.agg(F.percentile_approx(F.col(first), _probs(MAX_BUCKETS), 10_000)).first()[0]
+        wanted = min(wanted, resolution)
+        step = resolution / wanted
+        picked = [quantiles[int(round(i * step)) - 1] for i in range(1, wanted)]
+        bounds = sorted({b for b in picked if b is not None})
     bucketed = new_rows.withColumn("_bucket", _bucket_expr(F.col(first), bounds))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # At most MAX_BUCKETS rows: one partition is fine for this running sum.
