@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators.edits import apply_edits
 from ledgerline.operators.groups import attach_group_min, keep_lowest
