@@ -110,12 +110,9 @@ def row_checks(df: DataFrame, table: str, checks: Sequence[tuple[str, Column]])
 
     A check yielding NULL passes, as a SQL CHECK does.
     """
-    counts = df.agg(
-        *[F.count_if(F.coalesce(bad, F.lit(False))).alias(f"_c{i}") for i, (_, bad) in enumerate(checks)]
-    )
-    pairs = [F.struct(F.lit(rule).alias("rule"), F.col(f"_c{i}").alias("violations")) for i, (rule, _) in enumerate(checks)]
-    return counts.select(F.lit(table).alias("table_name"), F.explode(F.array(*pairs)).alias("_p")).select(
-        "table_name", "_p.rule", "_p.violations"
+    counts = df.agg(*[F.count_if(F.coalesce(bad, F.lit(False))).alias(rule) for rule, bad in checks])
+    return counts.unpivot([], [rule for rule, _ in checks], "rule", "violations").select(
+        F.lit(table).alias("table_name"), "rule", "violations"
     )
 
 
@@ -171,7 +168,7 @@ def foreign_keys(children: Sequence[tuple[DataFrame, str, str]], parent: DataFra
 
 def audit(checks: Sequence[DataFrame]) -> DataFrame:
     """Union of check counts, keeping only violated rules."""
-    out = reduce(lambda a, b: a.unionByName(b), [c.select(*_AUDIT_COLS) for c in checks])
+    out = reduce(lambda a, b: a.union(b), [c.select(*_AUDIT_COLS) for c in checks])
     return out.where(F.col("violations") > 0).select(
         "table_name", "rule", F.col("violations").cast("bigint").alias("violations")
     )

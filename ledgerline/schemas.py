@@ -187,7 +187,11 @@ WAREHOUSE = {
 
 
 def conform(df, schema: StructType):
-    """Select and cast ``df`` to ``schema``'s columns, in its order."""
+    """Select and cast ``df`` to ``schema``'s columns, in its order (unchanged when it
+    already has exactly those columns and types)."""
     from pyspark.sql import functions as F
 
+    current = [(f.name, f.dataType) for f in df.schema.fields]
+    if current == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
