@@ -6,8 +6,8 @@ hot key (one subscription with a tenth of all payments) to a single task, so bot
 operations are built from partial aggregates and joins instead:
 
 * ``group_min`` aggregates map-side first, so a hot key costs one partial row per task.
-* ``keep_lowest`` semi-joins rows to ``(key, lowest id)``; the join key includes the
-  unique id, so no join partition is larger than its share of rows.
+* ``keep_lowest`` takes, per key, the minimum of a struct led by the id: the whole row
+  with the lowest id, found by partial aggregation with no join back.
 * ``attach_group_min`` salts rows by a hash of their id, takes the minimum per
   ``(key, salt)`` and per key, and joins back on ``(key, salt)``; a hot key is
   spread over ``salt_buckets`` partitions.
@@ -33,12 +33,16 @@ def group_min(df: DataFrame, keys: list[str], order_col: str, out: str = "group_
 
 
 def keep_lowest(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """Keep, per natural key, only the row with the lowest ``order_col``.
+    """Keep, per natural key, only the row with the lowest ``order_col`` (unique).
 
-    Rows with a NULL key part are dropped (callers filter them earlier anyway).
+    Rows with a NULL key part are dropped (callers filter them earlier anyway). The
+    minimum of ``struct(order_col, other columns)`` is the lowest-id row itself, so
+    a hot key reduces map-side to one candidate per task.
     """
-    lowest = group_min(df, keys, order_col, out=order_col)
-    return df.join(lowest, on=[*keys, order_col], how="left_semi")
+    others = [c for c in df.columns if c not in keys and c != order_col]
+    lowest = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_lowest")
+    picked = df.where(_all_present(keys)).groupBy(*keys).agg(lowest)
+    return picked.select(*keys, *[F.col(f"_lowest.{c}").alias(c) for c in [order_col, *others]]).select(df.columns)
 
 
 def attach_group_min(
