@@ -60,3 +60,30 @@ def attach_group_min(
     per_key = per_salt.groupBy(*keys).agg(F.min("_salt_min").alias(out))
     salted = per_salt.join(per_key, on=keys, how="inner").select(*keys, "_salt", out)
     return keyed.join(salted, on=[*keys, "_salt"], how="inner").drop("_salt")
+
+
+# A key is hot when it holds at least 1/HOT_SHARE of a table's rows, so there are at
+# most HOT_SHARE hot keys: few enough to broadcast whatever the size of the data.
+HOT_SHARE = 1000
+
+
+def hot_keys(df: DataFrame, key: str, share: int = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``1/share`` of the rows with a non-NULL key (at most
+    ``share`` keys). Only the key column is scanned and it is counted map-side."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") * F.lit(share) >= F.col("_total")).select(key)
+
+
+def lookup_join(child: DataFrame, parent: DataFrame, key: str, how: str = "inner", share: int = HOT_SHARE) -> DataFrame:
+    """Many-to-one join of ``child`` to ``parent`` (unique in ``key``) that splits hot keys.
+
+    Child rows of hot keys meet a broadcast of their parent rows (at most ``share`` of
+    them, as the parent is unique in ``key``) without a shuffle; all other rows take a
+    shuffled join. ``how`` is ``inner`` or ``left``.
+    """
+    hot = F.broadcast(hot_keys(child, key, share))
+    hot_parents = F.broadcast(parent.join(hot, on=key, how="left_semi"))
+    hot_rows = child.join(hot, on=key, how="left_semi").join(hot_parents, on=key, how=how)
+    cold_rows = child.join(hot, on=key, how="left_anti").join(parent, on=key, how=how)
+    return hot_rows.unionByName(cold_rows)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import in_range
-from ledgerline.operators.groups import keep_lowest
+from ledgerline.operators.groups import keep_lowest, lookup_join
 from ledgerline.operators.merge import upsert_changed
 from ledgerline.plans import rules
 
@@ -99,7 +99,7 @@ def valid_subscriptions(raw_window: DataFrame, clean_customers: DataFrame, clean
         c("signup_date").alias("_signup_date"),
     )
     plans = clean_plans.select(c("source_plan_id").alias("plan_id"), c("plan_id").alias("_clean_plan_id"))
-    joined = raw_window.join(customers, on="customer_id", how="inner").join(plans, on="plan_id", how="inner")
+    joined = lookup_join(raw_window, customers, "customer_id").join(plans, on="plan_id", how="inner")
     valid = joined.where(
         c("start_date").isNotNull()
         & in_range("start_date")
@@ -143,7 +143,7 @@ def valid_transactions(raw_window: DataFrame, clean_subs: DataFrame) -> DataFram
         c("start_date").alias("_start"),
         c("end_date").alias("_end"),
     )
-    joined = raw_window.join(subs, on="sub_id", how="inner")
+    joined = lookup_join(raw_window, subs, "sub_id")
     valid = joined.where(
         c("tx_date").isNotNull()
         & c("status").isin(rules.PAYMENT_STATUSES)

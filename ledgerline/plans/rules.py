@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import joined, out_of_range, text
 from ledgerline.operators.conformance import TableSpec, conforming
-from ledgerline.operators.groups import attach_group_min
+from ledgerline.operators.groups import attach_group_min, lookup_join
 from ledgerline.operators.quality import Rule, issues_from, union_all
 from ledgerline.sources.tables import RawTables
 
@@ -335,7 +335,7 @@ def subscription_issues(subs: DataFrame, customers: DataFrame, plans: DataFrame,
             F.col("signup_date").alias("p_signup_date"),
             F.lit(True).alias("p_customer_exists"),
         )
-        frame = frame.join(parent, on="customer_id", how="left")
+        frame = lookup_join(frame, parent, "customer_id", how="left")
     if "plan" in needs:
         frame = frame.join(
             plans.select("plan_id", F.lit(True).alias("p_plan_exists")), on="plan_id", how="left"
@@ -355,7 +355,7 @@ def transaction_issues(tx: DataFrame, subs: DataFrame, rules) -> DataFrame:
             F.col("end_date").alias("p_end_date"),
             F.lit(True).alias("p_sub_exists"),
         )
-        frame = frame.join(parent, on="sub_id", how="left")
+        frame = lookup_join(frame, parent, "sub_id", how="left")
     return issues_from(frame, "tx_id", TRANSACTIONS, rules)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.columns import OPEN_END, RANGE_END, RANGE_START, date_key, differs
+from ledgerline.operators.groups import lookup_join
 from ledgerline.operators.keys import assign_surrogates
 from ledgerline.operators.merge import insert_missing, upsert_changed
 from ledgerline.plans.clean import PLAN_ATTRIBUTES, payment_rollup
@@ -216,7 +217,7 @@ def transaction_facts(clean_tx: DataFrame, clean_subs: DataFrame, fact_sub: Data
         on="_fact_sub_id",
         how="inner",
     )
-    rows = clean_tx.join(lookup.withColumnRenamed("_cs_id", "sub_id"), on="sub_id", how="inner")
+    rows = lookup_join(clean_tx, lookup.withColumnRenamed("_cs_id", "sub_id"), "sub_id")
     return rows.select(
         c("source_tx_id").alias("tx_id"),
         c("_fact_sub_id").alias("sub_id"),

@@ -78,3 +78,17 @@ def test_apply_edits_follows_landing_order_and_nulls(spark):
     assert out[1].source_updated_at == t(2024, 3, 1)
     assert out[1].ingested_at == t(2024, 3, 5)
     assert out[2].country == "Y" and out[2].ingested_at == t(2024, 1, 2)
+
+
+def test_lookup_join_splits_hot_keys_without_changing_the_result(spark):
+    from ledgerline.operators.groups import hot_keys, lookup_join
+
+    child = spark.createDataFrame(
+        [(i, 1 if i % 2 == 0 else (None if i % 7 == 0 else i % 5 + 2)) for i in range(200)], "id BIGINT, k BIGINT"
+    )
+    parent = spark.createDataFrame([(k, f"p{k}") for k in (1, 2, 3, 4)], "k BIGINT, name STRING")
+    assert [r.k for r in hot_keys(child, "k", share=4).collect()] == [1]
+    for how in ("inner", "left"):
+        got = sorted(tuple(r) for r in lookup_join(child, parent, "k", how=how, share=4).select("id", "k", "name").collect())
+        expect = sorted(tuple(r) for r in child.join(parent, on="k", how=how).select("id", "k", "name").collect())
+        assert got == expect

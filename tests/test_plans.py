@@ -12,7 +12,9 @@ def test_raw_rules_use_no_python_window_or_nested_loop(spark, sample):
     plan = _plan(rules.raw_issues(rules.conforming_raw(read_raw(spark, sample))))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan
-    assert "NestedLoopJoin" not in plan
+    # The only nested loops compare key counts with a one-row total (hot-key detection).
+    loops = [line for line in plan.splitlines() if "NestedLoopJoin" in line]
+    assert all("_total" in line for line in loops)
     # Parquet scans read only the columns the rules need.
     assert "ReadSchema" in plan
 
@@ -23,7 +25,8 @@ def test_clean_payment_filter_reaches_the_join_without_windows(spark, sample):
         "sub_id", "sub_id AS source_sub_id", "start_date", "end_date"
     )
     plan = _plan(clean.valid_transactions(raw.transactions, subs))
-    assert "Window" not in plan and "NestedLoopJoin" not in plan and "EvalPython" not in plan
+    assert "Window" not in plan and "EvalPython" not in plan
+    assert all("_total" in line for line in plan.splitlines() if "NestedLoopJoin" in line)
 
 
 def test_mart_crosses_only_the_one_row_cap(spark, sample):
