@@ -120,7 +120,7 @@ def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         row = end
 
 
-def _runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of runs of true bytes; a run never crosses a document's bounds."""
     if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -135,13 +135,13 @@ def _runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def words_of(texts: Texts) -> Words:
-    starts, ends = _runs(~SPACE[texts.data], texts.bounds)
+    starts, ends = runs(~SPACE[texts.data], texts.bounds)
     return Words(starts, ends, np.searchsorted(starts, texts.bounds))
 
 
 def lines_of(texts: Texts) -> Words:
     """Non-empty lines (between line feeds) as spans, in the same form as words."""
-    starts, ends = _runs(texts.data != 10, texts.bounds)
+    starts, ends = runs(texts.data != 10, texts.bounds)
     return Words(starts, ends, np.searchsorted(starts, texts.bounds))
 
 
