@@ -30,8 +30,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import shared_root
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Without it each state partition reserves megabytes of disk ahead of need.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 LANDED = "doc_id bigint, digest string, file string, row bigint"
 
 
@@ -93,8 +98,9 @@ CLASHES = 1000
 
 def _absorb(spark: SparkSession, index: str) -> DataFrame:
     """Stream landed fingerprints that the state has not seen into it, and read it back."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             spark.readStream.schema(LANDED)
@@ -110,7 +116,8 @@ def _absorb(spark: SparkSession, index: str) -> DataFrame:
         query.awaitTermination()
         state = spark.read.format("statestore").load(f"{index}/state")
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     first, documents = state.schema["value"].dataType.names
     return state.select(
         F.col("key.digest").alias("digest"),
