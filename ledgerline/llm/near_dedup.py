@@ -215,7 +215,10 @@ def find_near_copies(docs: DataFrame, rules: NearDuplicates = NearDuplicates())
     )
     candidates = stored(_candidates(classes), "candidates")
     involved = candidates.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("node"), "text").join(involved, "node", "left_semi")
+    # The list grows with the corpus, so it is never broadcast on an estimate of its size.
+    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("node"), "text").join(
+        involved.hint("merge"), "node", "left_semi"
+    )
     sets = stored(_sets(texts, rules.shingle_words), "shingle-sets")
 
     closest = candidates.groupBy("node").agg(F.max_by("partner", F.struct("meetings", -F.col("partner"))).alias("partner"))

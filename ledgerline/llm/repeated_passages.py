@@ -102,7 +102,7 @@ def _scan(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _suffixes(texts_with_prefixes: DataFrame, window: int) -> DataFrame:
-    """(doc_id, sha256, label, at) of every suffix whose prefix is among the row's shared ones."""
+    """(text_id, doc_id, prefix, label, at) of every suffix whose prefix is among the row's shared ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,16 +117,16 @@ def _suffixes(texts_with_prefixes: DataFrame, window: int) -> DataFrame:
                 found = np.isin(ts.within(prefixes, document), wanted)
                 # Prefix and label together make a node's name of 128 bits.
                 columns = [
+                    rows.column("text_id").take(pa.array(document[found])),
                     rows.column("doc_id").take(pa.array(document[found])),
-                    rows.column("sha256").take(pa.array(document[found])),
                     pa.array(prefixes[found].view(np.int64)),
                     pa.array(labels[found].view(np.int64)),
                     pa.array((starts - words.first[document])[found].astype(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sha256", "prefix", "label", "at"])
+                yield pa.RecordBatch.from_arrays(columns, ["text_id", "doc_id", "prefix", "label", "at"])
 
     return texts_with_prefixes.mapInArrow(
-        run, "doc_id bigint, sha256 string, prefix bigint, label bigint, at int"
+        run, "text_id bigint, doc_id bigint, prefix bigint, label bigint, at int"
     )
 
 
@@ -141,10 +141,11 @@ def _cut(texts_with_places: DataFrame, window: int) -> DataFrame:
                 sizes = places.value_lengths().to_numpy(zero_copy_only=False)
                 starts = places.flatten().to_numpy() + np.repeat(words.first[:-1], sizes)
                 removed = ts.covered(starts, window, len(words.starts))
+                whole = _single_spaced(texts, words, np.arange(len(words.starts)))
                 joined = _single_spaced(texts, words, np.flatnonzero(~removed))
                 columns = [
                     rows.column("doc_id"),
-                    rows.column("sha256"),
+                    pa.array([hashlib.sha256(x).hexdigest() for x in whole]),
                     pa.array(ts.sums_between(removed, words.first)),
                     pa.array([hashlib.sha256(x).hexdigest() for x in joined]),
                     pa.array([x.decode("utf-8", "replace") for x in joined]),
@@ -172,32 +173,30 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     originals = scanned.where(F.size("prefixes") > 0).join(
         first.toDF("sha256", "doc_id"), ["sha256", "doc_id"], "left_semi"
     )
-    heads = stored(originals.select("doc_id", "sha256", F.explode("prefixes").alias("prefix")), "prefix-heads")
+    heads = originals.select("doc_id", F.explode("prefixes").alias("prefix"))
     shared = (
         heads.groupBy("prefix")
         .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
         .where("least < greatest")
     )
-    suspects = (
-        heads.join(shared.select("prefix"), "prefix")
-        .groupBy("doc_id", "sha256")
-        .agg(F.collect_list("prefix").alias("shared"))
-    )
-    # A doc_id with several texts meets each of their prefixes; texts without them yield nothing.
-    texts = stored(docs.join(suspects, "doc_id"), "suspect-texts")
+    suspects = heads.join(shared.select("prefix"), "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("shared"))
+    texts = docs.join(suspects, "doc_id").withColumn("text_id", F.monotonically_increasing_id())
+    texts = stored(texts, "suspect-texts")
     suffixes = stored(_suffixes(texts, window), "suffixes")
     nodes = (
         suffixes.groupBy("prefix", "label")
         .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
         .where("least < greatest")
+        .drop("greatest")
     )
     places = (
         suffixes.join(nodes, ["prefix", "label"])
         .where("doc_id > least")
-        .groupBy("doc_id", "sha256")
+        .groupBy("text_id")
         .agg(F.sort_array(F.collect_list("at")).alias("places"))
     )
-    cut = _cut(texts.drop("shared").join(places, ["doc_id", "sha256"]), window)
+    # Rows that repeat a doc_id and text are cut alike.
+    cut = _cut(texts.drop("shared").join(places, "text_id"), window).dropDuplicates(["doc_id", "sha256"])
 
     whole_copy = (F.col("doc_id") > F.col("original")) & (F.col("n_words") >= window)
     empty = hashlib.sha256(b"").hexdigest()
