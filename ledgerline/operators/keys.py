@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import hold
+
 MAX_BUCKETS = 1024
 COARSE_BUCKETS = 64
 TARGET_BUCKET_ROWS = 2_000_000
@@ -57,7 +58,7 @@ def assign_surrogates(
     times: for its size and quantiles, for the bucket sizes and for the numbering.
     One small action fetches the size, the quantiles and ``start`` together.
     """
-    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    new_rows = hold(new_rows)
     first = order_cols[0]
     stats = new_rows.agg(
         F.count(F.lit(1)).alias("n"),

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import differs
 from ledgerline.operators.keys import assign_surrogates
+from ledgerline.session import hold
 
 Getter = Callable[[str], Column]
 Compare = Callable[[Getter], Column]
@@ -54,7 +54,7 @@ def upsert_changed(
     out_cols = target.columns
     # The incoming rows are read twice (matched and new keys); keep them after the first
     # pass instead of re-deriving them. Callers clear the cache once the result is written.
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    incoming = hold(incoming)
     now_lit = F.lit(now).cast("timestamp_ntz")
     renamed = incoming.select(
         *keys, *[F.col(c).alias(NEW + c) for c in columns], F.lit(True).alias("_incoming")

@@ -25,7 +25,7 @@ from ledgerline.plans.audit import constraint_audit as _constraint_audit
 from ledgerline.plans.pipeline import quarantine, run_load
 from ledgerline.plans.runs import completed, in_window, new_run
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.session import new_workspace, tune
+from ledgerline.session import new_workspace, release, tune
 from ledgerline.sources.tables import RawTables, latest_landing, read_raw, read_table
 
 c = F.col
@@ -95,7 +95,7 @@ def _materialized(fn):
 
     def build(self):
         df = fn(self).checkpoint(eager=True)
-        self.spark.catalog.clearCache()
+        release()
         return df
 
     build.__name__ = fn.__name__
@@ -284,7 +284,7 @@ def _replay(spark: SparkSession, folder: str, label: str, with_edits: bool = Tru
     for bound in completed_boundaries(spark, folder, last):
         raw = patched_raw(spark, folder, bound) if with_edits else read_raw(spark, folder).landed_by(bound)
         run_load(wh, raw, bound)
-        spark.catalog.clearCache()
+        release()
     if with_edits:
         _REPLAYS[memo] = wh.root
     return wh
@@ -345,22 +345,25 @@ def customer_history_replay(spark: SparkSession, folder: str) -> DataFrame:
         next_dim.write.mode("overwrite").parquet(f"{root}/dim_customer/step={i}")
         next_dim = spark.read.schema(schemas.DIM_CUSTOMER).parquet(f"{root}/dim_customer/step={i}")
         broken = next_dim.where(c("valid_from") > c("valid_to")).limit(1).count()
-        spark.catalog.clearCache()
+        release()
         if broken:
             continue
         cust, dim, lower = next_cust, next_dim, bound
     return dim.select([f.name for f in schemas.DIM_CUSTOMER.fields][:10])
 
 
+def landed_table(folder: str, name: str) -> str:
+    """A path for file streams that fits a table stored as one Parquet file or as a folder of them."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def stream_payment_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per-subscription payment counts and successful totals maintained over the raw
     transactions read as a landing stream, duplicates removed as rows arrive."""
     from ledgerline.streaming.payments import run_payment_rollup
 
     root = new_workspace(tune(spark), "payment-stream")
-    return run_payment_rollup(
-        spark, folder, f"{root}/state", f"{root}/checkpoint", file_pattern="raw_transactions.parquet"
-    )
+    return run_payment_rollup(spark, landed_table(folder, "raw_transactions"), f"{root}/state", f"{root}/checkpoint")
 
 
 def stream_transaction_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,7 +373,7 @@ def stream_transaction_quality(spark: SparkSession, folder: str) -> DataFrame:
 
     root = new_workspace(tune(spark), "quality-stream")
     return run_transaction_quality(
-        spark, folder, f"{root}/issues", f"{root}/checkpoint", file_pattern="raw_transactions.parquet"
+        spark, landed_table(folder, "raw_transactions"), f"{root}/issues", f"{root}/checkpoint"
     )
 
 
@@ -489,7 +492,7 @@ def dim_plan_scd1(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored(spark, root, name, df, schema) -> DataFrame:
     df.write.mode("overwrite").parquet(f"{root}/{name}")
-    spark.catalog.clearCache()
+    release()
     return spark.read.schema(schema).parquet(f"{root}/{name}")
 
 

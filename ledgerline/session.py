@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings that keep large runs healthy: adaptive execution re-plans
 # joins from measured sizes (turning a small side into a broadcast only when its
@@ -48,3 +49,18 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under :func:`shared_root` for one job's warehouse."""
     return f"{shared_root(spark)}/ledgerline-{label}-{uuid.uuid4().hex[:12]}"
+
+
+_held: list[DataFrame] = []
+
+
+def hold(frame: DataFrame) -> DataFrame:
+    """Persist a frame that a load reads several times, until :func:`release`."""
+    _held.append(frame.persist(StorageLevel.MEMORY_AND_DISK))
+    return _held[-1]
+
+
+def release() -> None:
+    """Unpersist the frames held so far; tables that the caller cached stay cached."""
+    while _held:
+        _held.pop().unpersist()
