@@ -135,7 +135,7 @@ def _quarter(slope: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
     return float(gain[i, j]), step
 
 
-def fit(labelled: DataFrame, max_documents: int = 20_000, rounds: int = 150, max_pairs: int = 5) -> QualityModel:
+def fit(labelled: DataFrame, max_documents: int = 8_000, rounds: int = 150, max_pairs: int = 5) -> QualityModel:
     """Fit on at most ``max_documents`` rows of (doc_id, text, quality), chosen by a hash of doc_id."""
     sample = labelled.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     rows = measure(sample.select("doc_id", "text", F.col("quality").cast("double").alias("label"))).toArrow()

@@ -60,38 +60,45 @@ def _sentences(texts: ts.Texts) -> tuple[ts.Words, np.ndarray, np.ndarray]:
     return words, hashes, np.cumsum(breaks) - 1
 
 
-def fit(labelled: DataFrame, max_documents: int = 12_000, rounds: int = 300) -> ToxicityModel:
+def fit(labelled: DataFrame, max_documents: int = 8_000, rounds: int = 300) -> ToxicityModel:
     """Fit on at most ``max_documents`` rows of (doc_id, text, toxic), chosen by a hash of doc_id."""
     sample = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     rows = sample.select("text", F.col("toxic").cast("double").alias("toxic")).toArrow().combine_chunks()
     if not rows.num_rows:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -3.0)
     toxic = rows.column("toxic").to_numpy()
-    found, owner, sentence, sentence_owner, offset, row = [], [], [], [], 0, 0
-    for batch in rows.to_batches():
-        for piece, texts in ts.pieces(batch):
-            words, hashes, number = _sentences(texts)
-            found.append(hashes)
-            owner.append(words.document + row)
-            sentence.append(number + offset)
-            heads = np.flatnonzero(np.diff(number, prepend=-1))
-            sentence_owner.append(words.document[heads] + row)
-            offset, row = offset + len(heads), row + piece.num_rows
-    found, owner, sentence, sentence_owner = map(np.concatenate, (found, owner, sentence, sentence_owner))
+    pieces = [x for batch in rows.to_batches() for x in ts.pieces(batch)]
 
     # Words that toxic and clean documents hold about equally often say nothing: leave them out.
-    distinct, which = np.unique(found, return_inverse=True)
-    pair = np.unique(which * np.int64(rows.num_rows) + owner)
-    holder = pair % rows.num_rows
-    documents = np.bincount(pair // rows.num_rows, minlength=len(distinct))
-    bad = np.bincount(pair // rows.num_rows, weights=toxic[holder], minlength=len(distinct))
+    held, labels, row = [], [], 0
+    for piece, texts in pieces:
+        words, hashes, _ = _sentences(texts)
+        again, _ = ts.repeats(ts.within(hashes, words.document))
+        held.append(hashes[~again])
+        labels.append(toxic[row + words.document[~again]].astype(np.float32))
+        row += piece.num_rows
+    held, labels = np.concatenate(held), np.concatenate(labels)
+    order = np.argsort(held)
+    held, labels = held[order], labels[order]
+    heads = np.flatnonzero(np.append(True, held[1:] != held[:-1])[: len(held)])
+    documents = np.diff(heads, append=len(held))
+    bad = np.add.reduceat(labels, heads, dtype=np.float64) if len(heads) else np.zeros(0)
     rate = toxic.mean()
     surprise = (bad - documents * rate) / np.sqrt(documents * rate * (1 - rate) + 1e-9)
-    telling = np.flatnonzero((documents >= 5) & (np.abs(surprise) >= 4))
-    place = np.full(len(distinct), -1)
-    place[telling] = np.arange(len(telling))
-    use = place[which] >= 0
-    feature, at = place[which][use], sentence[use]
+    telling = held[heads[(documents >= 5) & (np.abs(surprise) >= 4)]]
+    del held, labels, order
+
+    feature, at, sentence_owner, offset, row = [], [], [], 0, 0
+    for piece, texts in pieces:
+        words, hashes, number = _sentences(texts)
+        place = np.searchsorted(telling, hashes)
+        use = np.append(telling, np.uint64(0))[place] == hashes
+        feature.append(place[use])
+        at.append(number[use] + offset)
+        first = np.flatnonzero(np.diff(number, prepend=-1))
+        sentence_owner.append(words.document[first] + row)
+        offset, row = offset + len(first), row + piece.num_rows
+    feature, at, sentence_owner = map(np.concatenate, (feature, at, sentence_owner))
 
     weights, base = np.zeros(len(telling)), -6.0
     speed, speed_base = np.full(len(telling), 1e-6), 1e-6
@@ -106,7 +113,7 @@ def fit(labelled: DataFrame, max_documents: int = 12_000, rounds: int = 300) ->
         speed_base += slope.sum() ** 2
         weights -= 0.5 * change / np.sqrt(speed)
         base -= 0.5 * slope.sum() / np.sqrt(speed_base)
-    return ToxicityModel(distinct[telling], weights, float(base))
+    return ToxicityModel(telling, weights, float(base))
 
 
 def _judge(texts: ts.Texts, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str | None]]:
