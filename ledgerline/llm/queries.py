@@ -19,6 +19,8 @@ from ledgerline.llm import (
 )
 
 LANGUAGES = ("en", "de", "fr", "es")
+# Classifiers are fitted on at most so many labelled documents, chosen by a hash of their id.
+MAX_LABELLED = 8_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +33,13 @@ def held_out() -> Column:
 
 
 def learnable(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts with labels that classifiers may learn from."""
+    """At most :data:`MAX_LABELLED` texts with labels that classifiers may learn from.
+
+    The labels are chosen before they meet the texts, so no other text moves.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    return documents(spark, folder).select("doc_id", "text").join(labels, "doc_id")
+    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
+    return documents(spark, folder).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
