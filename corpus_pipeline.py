@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
 from ledgerline.session import shared_root
@@ -35,9 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id")
-    labelled = docs.join(labels, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
-    return mixing.repeat_documents(docs, mixing.mix(docs, labelled, LANGUAGE_WEIGHTS, least=1.0))
+    samples = queries.language_samples(spark, folder)
+    return mixing.repeat_documents(docs, mixing.mix(docs, samples, LANGUAGE_WEIGHTS, least=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

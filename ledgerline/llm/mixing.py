@@ -24,13 +24,22 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import stored
 
-LETTERS = "abcdefghijklmnopqrstuvwxyzäöüßéèêçàñíóáú"
+# Letters whose frequency differs most between western European languages.
+LETTERS = "hkwyqjvzcuäüßéèñó"
 
 
-def _letters() -> Column:
-    """How often each of :data:`LETTERS` occurs in a text."""
-    text = F.lower(F.coalesce("text", F.lit("")))
-    return F.array(*[F.length(text) - F.length(F.replace(text, F.lit(x))) for x in LETTERS])
+def _letters(text: Column) -> Column:
+    """How often each of :data:`LETTERS` occurs in a lower-case text (lengths in bytes need no scan)."""
+    return F.array(
+        *[
+            ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(x)))) / len(x.encode())).cast("int")
+            for x in LETTERS
+        ]
+    )
+
+
+def _lowered() -> Column:
+    return F.lower(F.coalesce("text", F.lit(""))).alias("lowered")
 
 
 def _numbers(values: np.ndarray) -> Column:
@@ -46,7 +55,8 @@ def classify(docs: DataFrame, labelled: DataFrame, domains: list[str], evidence:
 
     ``labelled`` has text and domain; all its rows count.
     """
-    counts = labelled.select("domain", _letters().alias("letters")).groupBy("domain")
+    lowered = labelled.select("domain", _lowered())
+    counts = lowered.select("domain", _letters(F.col("lowered")).alias("letters")).groupBy("domain")
     sums = counts.agg(F.count("*").alias("n"), *[F.sum(F.col("letters")[k]).alias(f"l{k}") for k in range(len(LETTERS))])
     found = {r.domain: r for r in sums.where(F.col("domain").isin(domains)).collect()}
     seen = np.array([[found[d][f"l{k}"] if d in found else 0 for k in range(len(LETTERS))] for d in domains], float)
@@ -55,13 +65,20 @@ def classify(docs: DataFrame, labelled: DataFrame, domains: list[str], evidence:
     known = np.log(prior / prior.sum())
 
     size = F.aggregate("letters", F.lit(0), lambda total, x: total + x)
-    proof = F.transform("letters", lambda x: x * evidence / F.greatest(size, F.lit(evidence)))
-    logits = F.array(*[_dot(proof, _numbers(np.log(row))) + float(base) for row, base in zip(shares, known, strict=True)])
+    proof = evidence / F.greatest(size, F.lit(evidence))
+    logits = F.array(
+        *[
+            _dot(F.col("letters"), _numbers(np.log(row))) * F.col("proof") + float(base)
+            for row, base in zip(shares, known, strict=True)
+        ]
+    )
     scaled = F.transform("logits", lambda x: F.exp(x - F.array_max("logits")))
     total = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x)
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     return (
-        docs.select("doc_id", tokens.cast("long").alias("tokens"), _letters().alias("letters"))
+        docs.select("doc_id", tokens.cast("long").alias("tokens"), _lowered())
+        .select("doc_id", "tokens", _letters(F.col("lowered")).alias("letters"))
+        .select("doc_id", "tokens", "letters", proof.alias("proof"))
         .select("doc_id", "tokens", logits.alias("logits"))
         .select("doc_id", "tokens", scaled.alias("scaled"))
         .select("doc_id", "tokens", F.transform("scaled", lambda x: x / total).alias("domain"))

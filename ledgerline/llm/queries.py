@@ -32,16 +32,25 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def learnable(spark: SparkSession, folder: str) -> DataFrame:
-    """At most :data:`MAX_LABELLED` texts with labels that classifiers may learn from.
-
-    The labels are chosen before they meet the texts, so no other text moves.
-    """
+def _chosen_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """At most :data:`MAX_LABELLED` labels, chosen before they meet the texts, so no other text moves."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
+    return labels.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
+
+
+def learnable(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts with labels that classifiers may learn from."""
+    chosen = _chosen_labels(spark, folder)
     return documents(spark, folder).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def language_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of the labelled sample with their language as ``domain``."""
+    chosen = _chosen_labels(spark, folder).select("doc_id")
+    docs = documents(spark, folder).select("doc_id", "text", F.col("lang").alias("domain"))
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "domain")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for every text, and how many documents have it."""
     return exact_dedup.find_copies(documents(spark, folder)).select(
@@ -100,9 +109,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document for equal numbers of tokens in each of four languages."""
-    docs = documents(spark, folder)
-    labelled = docs.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id"), "doc_id", "left_semi")
-    mixed = mixing.mix(docs, labelled.select("text", F.col("lang").alias("domain")), dict.fromkeys(LANGUAGES, 0.25))
+    targets = dict.fromkeys(LANGUAGES, 0.25)
+    mixed = mixing.mix(documents(spark, folder), language_samples(spark, folder), targets)
     shares = [F.col("domain")[k].alias(f"share_{x}") for k, x in enumerate(LANGUAGES)]
     return mixed.select("doc_id", "tokens", *shares, "rate", "copies")
 
