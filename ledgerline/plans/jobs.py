@@ -90,11 +90,10 @@ def latest_input_landing(spark: SparkSession, folder: str):
 
 
 def _materialized(fn):
-    """A cached table of :class:`FirstLoad`, checkpointed once so later tables read it
-    instead of recomputing its lineage."""
+    """A warehouse table of :class:`FirstLoad`, written once; later tables read it from there."""
 
     def build(self):
-        df = fn(self).checkpoint(eager=True)
+        df = self.warehouse.write(fn.__name__, fn(self), 1)
         release()
         return df
 
@@ -107,13 +106,14 @@ class FirstLoad:
     """The tables of one load from an empty warehouse over every raw row.
 
     Used by jobs that need some tables of the first load: only the tables a job
-    asks for (and what they depend on) are computed, each checkpointed once in the
-    session's checkpoint folder. Nothing is published.
+    asks for (and what they depend on) are computed, and each is stored in a fresh
+    warehouse. Nothing is published.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
         self.raw = read_raw(spark, folder)
+        self.warehouse = Warehouse(spark, new_workspace(spark, "first-load"))
 
     @cached_property
     def now(self):
@@ -158,13 +158,13 @@ class FirstLoad:
     def dim_customer(self):
         return star.load_dim_customer(self._empty("dim_customer"), self.clean_customers, self.now)
 
-    @cached_property
+    @_materialized
     def dim_date(self):
         return star.calendar(self.spark)
 
     @_materialized
     def fact_subscription(self):
-        return star.subscription_facts(
+        facts = star.subscription_facts(
             self.clean_subscriptions,
             self.clean_customers,
             self.clean_plans,
@@ -172,6 +172,7 @@ class FirstLoad:
             self.dim_customer,
             self.dim_plan,
         )
+        return star.load_fact_subscription(self._empty("fact_subscription"), facts)
 
     @_materialized
     def fact_transaction(self):
@@ -182,6 +183,10 @@ class FirstLoad:
     def subscription_months(self):
         return mart.subscription_months(self.fact_subscription, self.dim_plan, self.dim_customer)
 
+    @_materialized
+    def dm_sales_performance(self):
+        return mart.sales_performance(self.subscription_months, mart.payment_months(self.fact_transaction))
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             name: getattr(self, name)
@@ -267,26 +272,16 @@ def rerun_without_changes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(parts)
 
 
-# Replayed warehouses of this process, by application and source folder. A replay is
-# deterministic for read-only sources, so the jobs that inspect its final state share it.
-_REPLAYS: dict[tuple[str, str], str] = {}
-
-
 def _replay(spark: SparkSession, folder: str, label: str, with_edits: bool = True) -> Warehouse:
     """One load per completed-run boundary of the source run log, then one at the
     latest landing time; each sees the raw state (patched by edits) at its boundary."""
     spark = tune(spark)
-    memo = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if with_edits and memo in _REPLAYS:
-        return Warehouse(spark, _REPLAYS[memo])
     last = latest_input_landing(spark, folder) if with_edits else latest_landing(read_raw(spark, folder))
     wh = Warehouse(spark, new_workspace(spark, label))
     for bound in completed_boundaries(spark, folder, last):
         raw = patched_raw(spark, folder, bound) if with_edits else read_raw(spark, folder).landed_by(bound)
         run_load(wh, raw, bound)
         release()
-    if with_edits:
-        _REPLAYS[memo] = wh.root
     return wh
 
 
@@ -384,8 +379,7 @@ def stream_transaction_quality(spark: SparkSession, folder: str) -> DataFrame:
 def sales_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly active, new and churned subscriptions, contract value and cash
     collected per plan category and customer country, over the first load's star."""
-    first = FirstLoad(spark, folder)
-    return mart.sales_performance(first.subscription_months, mart.payment_months(first.fact_transaction))
+    return FirstLoad(spark, folder).dm_sales_performance
 
 
 def dataset_cap(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,11 +481,12 @@ def dim_plan_scd1(spark: SparkSession, folder: str) -> DataFrame:
     dim1 = _stored(spark, root, "dim_plan1", star.load_dim_plan(empty_dim, clean1, first_now), schemas.DIM_PLAN)
     patched = apply_edits(raw, edits, "plan_id", PLAN_EDIT_COLUMNS)
     clean2 = _stored(spark, root, "clean_plans2", clean.load_plans(clean1, conforming(patched, specs), second_now), schemas.CLEAN_PLANS)
-    return star.load_dim_plan(dim1, clean2, second_now)
+    return _stored(spark, root, "dim_plan2", star.load_dim_plan(dim1, clean2, second_now), schemas.DIM_PLAN)
 
 
 def _stored(spark, root, name, df, schema) -> DataFrame:
-    df.write.mode("overwrite").parquet(f"{root}/{name}")
+    """``df`` written as a table with the declared schema, and read back."""
+    schemas.conform(df, schema).write.mode("overwrite").parquet(f"{root}/{name}")
     release()
     return spark.read.schema(schema).parquet(f"{root}/{name}")
 
@@ -664,7 +659,8 @@ def dq_raw_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_conformance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows that break the declared raw schema (quarantined by every other job)."""
-    return quarantine(read_raw(tune(spark), folder))
+    found = quarantine(read_raw(tune(spark), folder))
+    return _stored(spark, new_workspace(spark, "quarantine"), "quarantine", found, schemas.QUARANTINE)
 
 
 def silent_rejections(spark: SparkSession, folder: str) -> DataFrame:
@@ -708,7 +704,8 @@ def _two_logs(spark: SparkSession, folder: str) -> DataFrame:
     log1 = _stored(
         spark, root, "log1", merge_into_log(empty, rules.raw_issues(rules.conforming_raw(raw.landed_by(bound))), 1, bound), schemas.DQ_LOG
     )
-    return merge_into_log(log1, rules.raw_issues(rules.conforming_raw(raw)), 2, last)
+    log2 = merge_into_log(log1, rules.raw_issues(rules.conforming_raw(raw)), 2, last)
+    return _stored(spark, root, "log2", log2, schemas.DQ_LOG)
 
 
 def dq_log_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -742,15 +739,23 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def begin_run_window(spark: SparkSession, folder: str) -> DataFrame:
-    """The RUNNING row a new run appends to the source run log at the run clock."""
-    return new_run(read_table(spark, folder, "etl_runs"), RUN_CLOCK)
+    """The RUNNING row that a new run at the run clock has appended to the stored run log."""
+    log, run_id = _opened_run(spark, folder, new_workspace(spark, "run-log"))
+    return log.where(c("run_id") == F.lit(run_id))
 
 
-def complete_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The source run log after a new run is opened and then completed."""
+def _opened_run(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, int]:
+    """The stored run log with a new RUNNING row at the run clock, and that run's id."""
     runs = read_table(spark, folder, "etl_runs")
-    opened = new_run(runs, RUN_CLOCK).first()
-    return completed(runs.unionByName(spark.createDataFrame([opened.asDict()], schemas.ETL_RUNS)), opened["run_id"], RUN_CLOCK_END)
+    log = _stored(spark, root, "opened", runs.unionByName(new_run(runs, RUN_CLOCK)), schemas.ETL_RUNS)
+    return log, log.agg(F.max("run_id")).first()[0]
+
+
+def complete_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored run log after a new run is opened and then completed."""
+    root = new_workspace(spark, "run-log")
+    log, run_id = _opened_run(spark, folder, root)
+    return _stored(spark, root, "completed", completed(log, run_id, RUN_CLOCK_END), schemas.ETL_RUNS)
 
 
 def incremental_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -771,20 +776,22 @@ def land_raw_batch(spark: SparkSession, folder: str) -> DataFrame:
     return land_batch(spark, target, batch, "tx_id", schemas.RAW_TRANSACTIONS, RUN_CLOCK)
 
 
+def _patched(spark: SparkSession, folder: str, table: str, feed: str, key: str, columns: list[str]) -> DataFrame:
+    """Raw ``table`` patched with an edit feed in landing order, stored as a table of its own."""
+    rows = apply_edits(read_table(spark, folder, table), read_table(spark, folder, feed), key, columns)
+    return _stored(spark, new_workspace(spark, "patched"), table, rows, schemas.RAW[table])
+
+
 def apply_customer_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customers patched with the customer edit feed in landing order."""
-    return apply_edits(
-        read_table(spark, folder, "raw_customers"), read_table(spark, folder, "customer_edits"), "customer_id", CUSTOMER_EDIT_COLUMNS
-    )
+    return _patched(spark, folder, "raw_customers", "customer_edits", "customer_id", CUSTOMER_EDIT_COLUMNS)
 
 
 def apply_subscription_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Raw subscriptions patched with the subscription edit feed in landing order."""
-    return apply_edits(
-        read_table(spark, folder, "raw_subscriptions"), read_table(spark, folder, "subscription_edits"), "sub_id", SUBSCRIPTION_EDIT_COLUMNS
-    )
+    return _patched(spark, folder, "raw_subscriptions", "subscription_edits", "sub_id", SUBSCRIPTION_EDIT_COLUMNS)
 
 
 def apply_plan_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Raw plans patched with the plan edit feed in landing order."""
-    return apply_edits(read_table(spark, folder, "raw_plans"), read_table(spark, folder, "plan_edits"), "plan_id", PLAN_EDIT_COLUMNS)
+    return _patched(spark, folder, "raw_plans", "plan_edits", "plan_id", PLAN_EDIT_COLUMNS)
