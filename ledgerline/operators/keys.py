@@ -7,8 +7,9 @@ row and never recomputed, so they survive reruns and repartitioning.
 The rank is computed in parallel: the source-id range is cut into contiguous
 buckets at approximate quantiles (a bounded list of at most ``MAX_BUCKETS``
 boundaries), each bucket's size is counted, a running sum over the bucket sizes
-(at most ``MAX_BUCKETS`` rows) gives each bucket's offset, and ``row_number`` runs
-within each bucket only. Because buckets are contiguous ranges, the result equals a
+gives each bucket's offset, and ``row_number`` runs within each bucket only. Where
+that many buckets would still be large, each is cut further into even id ranges, so
+the number of numbering tasks grows with the rows. Because buckets are contiguous ranges, the result equals a
 single global ``row_number`` over the source id, whatever the partitioning.
 """
 
@@ -43,6 +44,17 @@ def _bucket_expr(c: Column, bounds: list) -> Column:
     return build(0, len(bounds))
 
 
+def _sliced(bucketed: DataFrame, c: Column, bounds: list, slices: int) -> DataFrame:
+    """``bucketed`` with every bucket cut into ``slices`` even ranges of ``c``, numbered in order."""
+    ends = bucketed.agg(F.min(c), F.max(c)).first()
+    edges = F.array(*[F.lit(x) for x in (ends[0], *bounds, ends[1] + 1)])
+    low, high = F.get(edges, F.col("_bucket")), F.get(edges, F.col("_bucket") + 1)
+    part = F.floor((c - low) / (high - low) * slices)
+    # A null counts as the first of its bucket, as in the order within a bucket.
+    part = F.coalesce(F.greatest(F.lit(0), F.least(part, F.lit(slices - 1))), F.lit(0))
+    return bucketed.withColumn("_bucket", F.col("_bucket") * slices + part)
+
+
 def assign_surrogates(
     new_rows: DataFrame,
     order_cols: list[str],
@@ -69,7 +81,8 @@ def assign_surrogates(
     stats = stats.first()
     start = int(stats["start"] or 0) if issued is not None else 0
     n = stats["n"]
-    wanted = min(MAX_BUCKETS, math.ceil(n / target_bucket_rows)) if n else 1
+    buckets = math.ceil(n / target_bucket_rows)
+    wanted = min(MAX_BUCKETS, buckets)
     if wanted <= 1:
         bounds = []
     else:
@@ -83,8 +96,11 @@ def assign_surrogates(
         picked = [quantiles[int(round(i * step)) - 1] for i in range(1, wanted)]
         bounds = sorted({b for b in picked if b is not None})
     bucketed = new_rows.withColumn("_bucket", _bucket_expr(F.col(first), bounds))
+    slices = math.ceil(buckets / MAX_BUCKETS)
+    if slices > 1:
+        bucketed = _sliced(bucketed, F.col(first), bounds, slices)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # At most MAX_BUCKETS rows: one partition is fine for this running sum.
+    # One row per bucket of millions of rows: one partition is fine for this running sum.
     offsets = sizes.select(
         "_bucket",
         F.coalesce(
@@ -95,8 +111,9 @@ def assign_surrogates(
         ).alias("_offset"),
     )
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
+    # Beyond MAX_BUCKETS rows, Spark chooses the join by the measured size.
     return (
-        bucketed.join(F.broadcast(offsets), on="_bucket", how="inner")
+        bucketed.join(offsets if slices > 1 else F.broadcast(offsets), on="_bucket", how="inner")
         .withColumn(key_col, (F.lit(start) + F.col("_offset") + rank).cast("bigint"))
         .drop("_bucket", "_offset")
     )

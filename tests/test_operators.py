@@ -44,6 +44,13 @@ def test_surrogates_with_fine_quantile_buckets(spark):
     assert {r.source_id: r.k for r in got} == {s: n for n, s in enumerate(sorted(ids), start=1)}
 
 
+def test_surrogates_cut_buckets_further_when_there_are_many_rows(spark):
+    ids = [i * i for i in range(2500)] + [10**15 + i for i in range(200)]
+    df = spark.createDataFrame([(i,) for i in ids], "source_id BIGINT").repartition(4)
+    got = assign_surrogates(df, ["source_id"], "k", target_bucket_rows=1).collect()
+    assert {r.source_id: r.k for r in got} == {s: n for n, s in enumerate(sorted(ids), start=1)}
+
+
 def test_surrogates_stable_under_repartitioning(spark):
     df = spark.createDataFrame([(i * 13 % 1000,) for i in range(1000)], "s BIGINT").distinct()
     a = {r.s: r.k for r in assign_surrogates(df.repartition(3), ["s"], "k", target_bucket_rows=64).collect()}
