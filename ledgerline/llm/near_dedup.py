@@ -8,16 +8,19 @@ table (i, j) combines hash i of the first with hash j of the second. ``m`` by ``
 cost only ``2 m`` short bands of minhashes. Two documents meet in a table when they agree in
 some hash of each collection.
 
-Work on groups stays linear in their size:
+Every pair of documents that meet in a table and are similar enough ends in one group, yet
+large groups are not compared pair by pair:
 
 * Documents with equal sets form one class and continue as one row.
-* In a table a document is paired with the most central document of its bucket and with a
-  few others, never with all. Central documents share their hashes with many
-  others: in a group of edited copies they are those nearest to the original, which link even
-  to the copies that are far from most others. Equal keys met within one task are reduced
-  before the shuffle.
-* Of these candidates each document's most frequent one is verified first. The rest are
-  verified only where they would join groups that are still apart.
+* Groups are first built from few pairs: in a table a document is paired with the most central
+  document of its bucket and with a few others. Central documents share their hashes with many
+  others: in a group of edited copies they are those nearest to the original. Equal keys met
+  within one task are reduced before the shuffle. Each document's most frequent partner is
+  verified first, the others only where they would join groups that are still apart.
+* Then all documents that met any other are joined on their rarest shingles. Two sets that reach
+  the threshold must share one of these, so no link between groups still apart is missed, and
+  pairs within a group are never made. Documents that share only a long template do not meet
+  here, as its shingles are common.
 
 Verification compares full shingle sets. Words are runs of other than ASCII white space, with
 A-Z lowered; a text of fewer words than a shingle is one shingle; texts without words (and
@@ -33,6 +36,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +44,11 @@ from ledgerline.llm import textscan as ts
 from ledgerline.llm.components import connected_components, stored
 
 SKETCH = "doc_id bigint, n_shingles bigint, set_id binary, first array<bigint>, second array<bigint>"
-# In each bucket a document meets the most central one and so many others.
+# For the first groups a document meets the most central one of its bucket and so many others.
 NEIGHBOURS = 4
 BUCKET = "key bigint, node bigint, weight bigint, other bigint"
+# Shingles are counted by so many leading bits of their hash: a table of fixed size for any corpus.
+COUNTED_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -204,6 +210,92 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets begin with each value of the counted bits."""
+    shift = np.uint64(64 - COUNTED_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            shingles = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+            counts += np.bincount((shingles >> shift).astype(np.int64), minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bits", "n"])
+
+    found = sets.select("shingles").mapInArrow(run, "bits bigint, n bigint").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found.column("bits").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every set, as many as make sure that similar sets share one.
+
+    A partner that reaches the threshold holds at least ``percent`` of the set, so it cannot miss
+    all of the others and one more. This holds for any order of shingles that is the same for all
+    sets; counts by part of the hash only make it a good one. ``rest`` is how many shingles of the
+    set come at this place of the order or later.
+    """
+    counts, shift = _shingle_counts(sets), np.uint64(64 - COUNTED_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+            shingles = lists.flatten().to_numpy().view(np.uint64)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            shingles = shingles[np.lexsort((shingles, counts[(shingles >> shift).astype(np.int64)], row))]
+            rest = np.cumsum(sizes)[row] - np.arange(len(row))
+            rare = rest >= -(-percent * sizes // 100)[row]
+            columns = [shingles[rare].view(np.int64), batch.column("node").to_numpy()[row[rare]], sizes[row[rare]], rest[rare]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "node", "size", "rest"])
+
+    return sets.mapInArrow(run, "shingle bigint, node bigint, size bigint, rest bigint")
+
+
+def _between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (node, partner) of different groups that can reach the threshold."""
+    # Where a shingle is the first that two sets share, they have no more in common than what follows
+    # it. The smaller set (or one of equal sets) therefore needs even fewer of its rarest shingles.
+    first = F.col("rest") * (100 + percent) >= 2 * percent * F.col("size")
+    rare = stored(_rarest(sets, percent).withColumn("first", first).join(groups, "node"), "rare-shingles")
+    largest = (
+        rare.groupBy("shingle", "component")
+        .agg(F.count("*").alias("n"), F.max("first").alias("first"))
+        .groupBy("shingle")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"), F.max("first").alias("first"))
+        .where("first AND groups > 1")
+        .select("shingle", "largest")
+    )
+    shared = stored(rare.join(largest, "shingle").withColumn("outside", F.expr("component <> largest")), "shared-shingles")
+    smaller = shared.where("first")
+    larger = shared.select("shingle", *[F.col(x).alias(f"other_{x}") for x in ("node", "size", "rest", "component", "outside")])
+    # Of two documents of different groups at least one is outside the shingle's largest group.
+    met = smaller.where("outside").join(larger, "shingle"), smaller.where("not outside").join(larger.where("other_outside"), "shingle")
+    enough = F.least("rest", "other_rest") * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
+    return (
+        met[0]
+        .unionByName(met[1])
+        .where("component <> other_component AND size <= other_size")
+        .where(enough)
+        .select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("partner"))
+        .distinct()
+    )
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after ``links`` have made some of them one."""
+    ends = (
+        links.join(groups.toDF("left", "a"), "left")
+        .join(groups.toDF("right", "b"), "right")
+        .select(F.col("a").alias("left"), F.col("b").alias("right"))
+    )
+    merged = connected_components(ends).toDF("component", "whole")
+    return stored(
+        groups.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component")), "groups"
+    )
+
+
 def find_near_copies(docs: DataFrame, rules: NearDuplicates = NearDuplicates()) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (its group's smallest doc_id) and kept."""
     sketches = stored(sketch(docs, rules), "sketches")
@@ -214,7 +306,7 @@ def find_near_copies(docs: DataFrame, rules: NearDuplicates = NearDuplicates())
         "classes",
     )
     candidates = stored(_candidates(classes), "candidates")
-    involved = candidates.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+    involved = stored(candidates.select(F.explode(F.array("node", "partner")).alias("node")).distinct(), "involved")
     # The list grows with the corpus, so it is never broadcast on an estimate of its size.
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("node"), "text").join(
         involved.hint("merge"), "node", "left_semi"
@@ -222,28 +314,18 @@ def find_near_copies(docs: DataFrame, rules: NearDuplicates = NearDuplicates())
     sets = stored(_sets(texts, rules.shingle_words), "shingle-sets")
 
     closest = candidates.groupBy("node").agg(F.max_by("partner", F.struct("meetings", -F.col("partner"))).alias("partner"))
-    groups = connected_components(_verified(closest, sets, rules.percent))
+    groups = involved.select("node", F.col("node").alias("component"))
+    groups = _joined(groups, _verified(closest, sets, rules.percent))
     # Other candidates matter only between groups that are still apart.
     apart = (
-        candidates.join(groups.toDF("node", "a"), "node", "left")
-        .join(groups.toDF("partner", "b"), "partner", "left")
-        .where("coalesce(a, node) <> coalesce(b, partner)")
+        candidates.join(groups.toDF("node", "a"), "node")
+        .join(groups.toDF("partner", "b"), "partner")
+        .where("a <> b")
         .select("node", "partner")
     )
-    more = (
-        _verified(apart, sets, rules.percent)
-        .join(groups.toDF("left", "a"), "left", "left")
-        .join(groups.toDF("right", "b"), "right", "left")
-        .select(F.coalesce("a", "left").alias("left"), F.coalesce("b", "right").alias("right"))
-    )
-    merged = connected_components(more).toDF("group", "whole")
-    grouped = (
-        classes.select("set_id", "node")
-        .join(groups, "node", "left")
-        .withColumn("group", F.coalesce("component", "node"))
-        .join(merged, "group", "left")
-        .select("set_id", F.coalesce("whole", "group").alias("component_id"))
-    )
+    groups = _joined(groups, _verified(apart, sets, rules.percent))
+    groups = _joined(groups, _verified(_between_groups(sets, groups, rules.percent), sets, rules.percent))
+    grouped = classes.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
     result = sketches.select("doc_id", "n_shingles", "set_id").join(grouped, "set_id", "left")
     real_id = F.when(F.col("doc_id") != -1, F.col("doc_id"))
     component = F.coalesce("component_id", "doc_id")

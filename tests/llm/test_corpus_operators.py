@@ -83,6 +83,13 @@ def test_near_copies(table):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_near_copies_among_many_documents_of_one_template(table):
+    # Made-up texts: all share 266 words, and only 2k and 2k + 1 share 15 more, which takes them over the limit.
+    rows = [(k, f"{prose(5, 266)} {prose(10_000 + k // 2, 15)} {prose(20_000 + k, 19)}") for k in range(2000)]
+    got = near_dedup.find_near_copies(table(rows), near_dedup.NearDuplicates(3, 85)).collect()
+    assert [(r.doc_id, r.component_id) for r in sorted(got)] == [(k, k - k % 2) for k in range(2000)]
+
+
 def test_repeated_passages(table):
     rows = [(i, t) for i, t in ODD if i is not None]
     got = repeated_passages.remove_repeated_passages(table(rows)).collect()
