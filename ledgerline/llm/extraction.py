@@ -4,8 +4,9 @@ Pages of a host come from few templates. A page's *outline* is its sequence of c
 text slots. The outlines of a host are aligned one after the other into a wrapper, a regular
 expression without alternatives: where two outlines differ, the tokens that only one of them
 has become optional, and tokens that follow each other again and again become a repeated
-group. The wrapper's text slots that lie in the main container, outside menus, notices,
-adverts, forms and comments, are the page's text.
+group. Of the wrapper's text slots that a page has, those in the page's main container, outside
+menus, notices, adverts, forms and comments, are its text. The main container is chosen for each
+page, as a host may use several templates: <article>, else <main>, else the whole page.
 
 Outlines are made distinct before they meet, and are first aligned in shares of a host, so a
 host with a third of all pages is no single task's work. Wrappers are small; pages meet theirs
@@ -128,11 +129,15 @@ def align(wrapper: list[str], other: list[str]) -> list[str]:
     return fold(out)
 
 
-def main_slots(wrapper: list[str]) -> list[str]:
-    """Paths of the wrapper's text slots that hold main text."""
-    slots = [x.rstrip("?+")[1:] for x in wrapper if x[0] == "#"]
+def text_slots(wrapper: list[str]) -> list[str]:
+    """Paths of the wrapper's text slots, each once."""
+    return list(dict.fromkeys(x.rstrip("?+")[1:] for x in wrapper if x[0] == "#"))
+
+
+def main_slots(slots: list[str]) -> list[str]:
+    """Those of one page's text slots that hold main text."""
     parts = {x: [y.split(".")[0] for y in x.split("/")] for x in slots}
-    clean = [x for x in dict.fromkeys(slots) if ".notice" not in x]
+    clean = [x for x in slots if ".notice" not in x]
     for name in MAIN:
         # Within the main container, a heading's header belongs to the text.
         inside = [x for x in clean if name in parts[x]]
@@ -176,14 +181,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = stored(infer_wrappers(pages), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[str, frozenset[str]] = {}
+        slots: dict[str, list[str]] = {}
         for batch in batches:
             texts = []
             for page, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
                 if wrapper not in slots:
-                    slots[wrapper] = frozenset(main_slots(wrapper.split("\n")) if wrapper else ())
-                wanted = slots[wrapper]
-                texts.append("\n".join(text for path, text in _blocks(page or "") if path in wanted))
+                    slots[wrapper] = text_slots(wrapper.split("\n")) if wrapper else []
+                blocks = list(_blocks(page or ""))
+                present = {path for path, _ in blocks}
+                wanted = set(main_slots([x for x in slots[wrapper] if x in present]))
+                texts.append("\n".join(text for path, text in blocks if path in wanted))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts))]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

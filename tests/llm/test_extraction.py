@@ -22,6 +22,13 @@ def test_text_of_pages(spark):
     assert got[1, None].text == "twin id" and got[13, "http://c.example"].text == "open"
 
 
+def test_pages_of_one_host_use_different_containers(spark):
+    pages = ["<nav>Menu</nav><article><p>One</p></article>", "<nav>Menu</nav><main><p>Two</p></main>", "<nav>Menu</nav><div><p>Three</p></div>"]
+    rows = [(k, url, page) for url in ("https://a.example/", None) for k, page in enumerate(pages)]
+    got = extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(got) == 6 and all(r.text == ("One", "Two", "Three")[r.page_id] for r in got)
+
+
 def test_alignment_keeps_what_pages_share():
     wrapper = extraction.align(["<body", "#body", ">body"], ["<body", "<ul", ">ul", "#body", ">body"])
     assert wrapper == ["<body", "<ul?", ">ul?", "#body", ">body"]
