@@ -1,8 +1,8 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
-A line fails when it is mostly symbols, mostly capitals, a menu (cells between separators
-and no sentence), a known legal or site notice, one word said over and over, or a repeat of
-an earlier line of the document. A document whose failing lines hold too much of its text is
+A line fails when it is mostly symbols, mostly capitals, a menu (short cells between separators
+and no sentence), many words without the end of a sentence, a known legal or site notice, one
+word said over and over, or a repeat of an earlier line of the document. A document whose failing lines hold too much of its text is
 rejected; otherwise its remaining lines are its cleaned text. Documents under a minimum of
 words or made largely of repeated phrases are rejected whatever their lines say.
 
@@ -30,6 +30,10 @@ UPPER[65:91] = True
 LETTER = UPPER.copy()
 LETTER[97:123] = True
 
+# What ends a sentence, and what may follow it within the last word.
+STOPS = ".!?…。！？؟।"
+CLOSING = "\"')]”’»"
+
 # Openings of notices that say nothing about a page's subject.
 NOTICES = (
     "all rights reserved",
@@ -54,6 +58,9 @@ class LineRules:
     max_upper_share: float = 0.70
     min_upper_letters: int = 12
     max_separators: int = 2
+    max_separator_share: float = 0.025
+    min_sentence_words: int = 4
+    max_words_without_stop: int = 30
     max_same_word_share: float = 0.50
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -106,12 +113,22 @@ def _judge(rows: pa.RecordBatch, texts: ts.Texts, rules: LineRules) -> pa.Record
     echo = np.zeros(len(hashes), bool)
     echo[1:] = hashes[1:] == hashes[:-1]
     said_again = _sums(echo, first_word, end_word)
-    separators = between((data == ord("|")) | (data == ord(">")))
+    separator = (data == ord("|")) | (data == ord(">"))
+    separators = between(separator)
+    stops = _stops(data, words)
+    # A sentence is a stop after some words of the same line without a separator.
+    opening = np.arange(len(hashes)) - rules.min_sentence_words + 1
+    line_start = np.zeros(len(hashes), np.int64)
+    line_start[first_word] = first_word
+    whole = stops & (opening >= np.maximum.accumulate(line_start))
+    whole[whole] = _sums(separator, words.starts[opening[whole]], words.ends[whole]) == 0
+    menu = (separators > rules.max_separators) & (separators > rules.max_separator_share * size)
     failed = (
         again
         | (between(symbols) > rules.max_symbol_share * size)
         | ((upper > rules.max_upper_share * letters) & (letters >= rules.min_upper_letters))
-        | (separators > rules.max_separators)
+        | (menu & (_sums(whole, first_word, end_word) == 0))
+        | ((end_word - first_word > rules.max_words_without_stop) & (_sums(stops, first_word, end_word) == 0))
         | (said_again > rules.max_same_word_share * (end_word - first_word))
         | _notices(data, starts, ends)
     )
@@ -145,6 +162,26 @@ def _sums(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return total[ends] - total[starts]
 
 
+def _stops(data: np.ndarray, words: ts.Words) -> np.ndarray:
+    """Words that end in a sentence's last mark, with closing quotes or brackets after it or not."""
+
+    def length(marks: str, ends: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(ends), np.int64)
+        for code in (x.encode() for x in marks):
+            could = np.flatnonzero(data[ends - 1] == code[-1])
+            could = could[ends[could] - words.starts[could] >= len(code)]
+            for k, byte in enumerate(code[:-1]):
+                could = could[data[ends[could] - len(code) + k] == byte]
+            found[could] = len(code)
+        return found
+
+    ends = words.ends
+    for _ in range(2):
+        closing = length(CLOSING, ends)
+        ends = np.where(ends - closing > words.starts, ends - closing, ends)
+    return length(STOPS, ends) > 0
+
+
 def _notices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Lines that open with a known notice, whatever the case."""
     found = np.zeros(len(starts), bool)

@@ -137,6 +137,16 @@ def test_line_cleaning(table):
     assert got[22].n_symbols == 300 and got[7].n_words == 30_000
 
 
+def test_lines_with_separators_or_without_sentences(table):
+    # Made-up lines: prose with a few separators, a menu, and words that never end a sentence.
+    long = " ".join(prose(k, 20) + (". a | b > c | d" if k == 3 else '."' if k % 2 else "。") for k in range(8))
+    menu = "Home | About us | News | Shop | Contact."
+    rows = [(1, long), (2, long + "\n" + menu), (3, long + "\n" + prose(50, 40)), (4, long + "\n" + prose(50, 9))]
+    got = {r.doc_id: r for r in line_cleaning.clean_lines(table(rows)).collect()}
+    assert all(r.kept for r in got.values())
+    assert [got[k].clean_text for k in (1, 2, 3, 4)] == [long, long, long, rows[3][1]]
+
+
 def test_classifiers_learn_and_score_every_row(table):
     # "grobnik" stands for an insult; labels are of whole documents.
     rows = [(k, ". ".join([prose(k, 9), prose(-k, 5) + " grobnik" * (k % 3 == 0), prose(k + 999, 9)])) for k in range(300)]
