@@ -12,6 +12,7 @@ from ledgerline.llm import (
     mixing,
     near_dedup,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     repeated_passages,
@@ -127,3 +128,24 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.expr(named.format(base, kinds)), 256).alias("base_sha256"),
         F.expr(named.format("spans", kinds)).alias("spans"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one with most periods, and digests of all and of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    # Runs are in order of start and period, so the first of equal ones stays.
+    longest = F.expr(
+        "aggregate(runs, CAST(NULL AS struct<start: bigint, length: bigint, period: bigint>), (best, x) -> "
+        "IF(best IS NULL OR x.length * best.period > best.length * x.period, x, best))"
+    )
+    listed = F.expr("array_join(transform(runs, x -> concat(x.start, ',', x.length, ',', x.period, '\n')), '')")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )

@@ -54,24 +54,6 @@ def _prefixes(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.nd
     return least[starts], labels, starts
 
 
-def _single_spaced(texts: ts.Texts, words: ts.Words, kept: np.ndarray) -> list[bytes]:
-    """Each document's kept words joined by one space."""
-    data = texts.data.copy()
-    take = np.zeros(len(data) + 1, np.int8)
-    np.add.at(take, words.starts[kept], 1)
-    np.add.at(take, words.ends[kept], -1)
-    take = np.cumsum(take[:-1], dtype=np.int8).astype(bool)
-    # The byte after a word is white space: it becomes the joint unless the word is the last kept one.
-    document = words.document[kept]
-    followed = kept[np.append(document[1:] == document[:-1], False)] if len(kept) else kept
-    data[words.ends[followed]] = 32
-    take[words.ends[followed]] = True
-    sizes = texts.per_document(take)
-    joined = data[take].tobytes()
-    ends = np.cumsum(sizes).tolist()
-    return [joined[e - n : e] for e, n in zip(ends, sizes.tolist(), strict=True)]
-
-
 def _scan(docs: DataFrame, window: int) -> DataFrame:
     """Word count, SHA-256 of the single-spaced words and distinct prefixes of every document."""
 
@@ -79,7 +61,7 @@ def _scan(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for rows, texts in ts.pieces(batch):
                 words = ts.words_of(texts)
-                joined = _single_spaced(texts, words, np.arange(len(words.starts)))
+                joined = ts.single_spaced(texts, words, np.arange(len(words.starts)))
                 hashes = ts.span_hashes(ts.BYTE_CODES[texts.data], words.starts, words.ends)
                 prefixes, _, starts = _prefixes(hashes, words.first, window)
                 document = words.document[starts]
@@ -141,8 +123,8 @@ def _cut(texts_with_places: DataFrame, window: int) -> DataFrame:
                 sizes = places.value_lengths().to_numpy(zero_copy_only=False)
                 starts = places.flatten().to_numpy() + np.repeat(words.first[:-1], sizes)
                 removed = ts.covered(starts, window, len(words.starts))
-                whole = _single_spaced(texts, words, np.arange(len(words.starts)))
-                joined = _single_spaced(texts, words, np.flatnonzero(~removed))
+                whole = ts.single_spaced(texts, words, np.arange(len(words.starts)))
+                joined = ts.single_spaced(texts, words, np.flatnonzero(~removed))
                 columns = [
                     rows.column("doc_id"),
                     pa.array([hashlib.sha256(x).hexdigest() for x in whole]),
