@@ -26,40 +26,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph shrinks by at least half of its nodes per round. Minima are combined before every
     shuffle, so a node with very many links needs no task of its own.
     """
-    links = stored(
-        links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        .where("left < right")
-        .distinct(),
-        "links",
-    )
-    known: DataFrame | None = None
+
+    def distinct(ends: DataFrame) -> DataFrame:
+        ordered = ends.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        return stored(ordered.where("left < right").distinct(), "links")
+
+    links, steps = distinct(links), []
     while not links.isEmpty():
         ends = links.unionByName(links.select(F.col("right").alias("left"), F.col("left").alias("right")))
-        nearest = ends.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("up"))
-        nearest = nearest.select("node", F.least("node", "up").alias("up"))
+        nearest = ends.groupBy("left").agg(F.min("right").alias("up"))
+        nearest = nearest.select(F.col("left").alias("node"), F.least("left", "up").alias("up"))
         # A node's smallest neighbour may itself point further down; following it once keeps chains short.
-        nearest = stored(nearest, "nearest")
-        further = nearest.select(F.col("node").alias("up"), F.col("up").alias("next"))
-        step = stored(
-            nearest.join(further, "up").select("node", F.least("up", "next").alias("up")), "steps"
-        )
-        if known is None:
-            known = step.select("node", F.col("up").alias("component"))
-        else:
-            moved = step.select(F.col("node").alias("component"), "up")
-            known = known.join(moved, "component", "left").select(
-                "node", F.coalesce("up", "component").alias("component")
-            )
-        known = stored(known, "components")
-        left, right = step.toDF("left", "a"), step.toDF("right", "b")
-        links = stored(
-            links.join(left, "left")
-            .join(right, "right")
-            .select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"))
-            .where("left < right")
-            .distinct(),
-            "links",
+        further = nearest.toDF("up", "next")
+        step = stored(nearest.join(further, "up").select("node", F.least("up", "next").alias("up")), "steps")
+        steps.append(step)
+        links = distinct(
+            links.join(step.toDF("left", "a"), "left")
+            .join(step.toDF("right", "b"), "right")
+            .select(F.col("a").alias("left"), F.col("b").alias("right"))
         )
-    if known is None:
+    if not steps:
         return links.select(F.col("left").alias("node"), F.col("right").alias("component"))
+    # Every round's nodes are among those that the round before pointed to.
+    known = steps[0].toDF("node", "component")
+    for step in steps[1:]:
+        moved = step.toDF("component", "up")
+        known = known.join(moved, "component", "left").select("node", F.coalesce("up", "component").alias("component"))
     return known

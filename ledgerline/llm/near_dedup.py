@@ -16,17 +16,14 @@ large groups are not compared pair by pair:
   document of its bucket and with a few others. Central documents share their hashes with many
   others: in a group of edited copies they are those nearest to the original. Equal keys met
   within one task are reduced before the shuffle. Each document's most frequent partner is
-  verified first, the others only where they would join groups that are still apart.
-* Then all documents that met any other are joined on their rarest shingles. Two sets that reach
-  the threshold must share one of these, so no link between groups still apart is missed, and
-  pairs within a group are never made. Documents that share only a long template do not meet
-  here, as its shingles are common.
+  verified first.
+* Then all documents that met any other are compared across groups by their rarest shingles
+  (:mod:`ledgerline.llm.similar_sets`), which misses no link between groups still apart.
 
 Verification compares full shingle sets. Words are runs of other than ASCII white space, with
 A-Z lowered; a text of fewer words than a shingle is one shingle; texts without words (and
-nulls) have an empty set and are linked with nothing. Rows that repeat a doc_id and text are
-returned each with the same group. A null doc_id takes part under the id -1 and is returned
-as null.
+nulls) have an empty set and are linked with nothing. Every row is returned, also those that
+repeat a doc_id. Rows without a doc_id take part, but give no group its name.
 """
 
 from __future__ import annotations
@@ -36,19 +33,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import textscan as ts
-from ledgerline.llm.components import connected_components, stored
-
-SKETCH = "doc_id bigint, n_shingles bigint, set_id binary, first array<bigint>, second array<bigint>"
+from ledgerline.llm.components import stored
+from ledgerline.llm.similar_sets import (
+    ENTRIES,
+    commonness,
+    count_by_bits,
+    entry_batch,
+    join_groups,
+    links_between,
+    node_names,
+    rarest,
+    read_sets,
+    shared_entries,
+    shingles_of,
+    similar,
+    smallest_ids,
+)
+
+SKETCH = "doc_id bigint, n_shingles bigint, node bigint, first array<bigint>, second array<bigint>"
 # For the first groups a document meets the most central one of its bucket and so many others.
 NEIGHBOURS = 4
 BUCKET = "key bigint, node bigint, weight bigint, other bigint"
-# Shingles are counted by so many leading bits of their hash: a table of fixed size for any corpus.
-COUNTED_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -67,23 +76,8 @@ class NearDuplicates:
         return next(m for m in range(1, 200) if (1 - (1 - together) ** m) ** 2 >= self.recall)
 
 
-def shingles_of(texts: ts.Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all documents on end, and how many each has."""
-    words = ts.words_of(texts)
-    hashes = ts.span_hashes(ts.BYTE_CODES[ts.LOWER[texts.data]], words.starts, words.ends)
-    shingles, at = ts.window_hashes(hashes, words.first, length)
-    document = words.document[at]
-    short = np.flatnonzero((words.counts > 0) & (words.counts < length))
-    if len(short):
-        whole = ts.span_hashes(hashes, words.first[short], words.first[short + 1])
-        place = np.searchsorted(document, short)
-        shingles, document = np.insert(shingles, place, whole), np.insert(document, place, short)
-    again, _ = ts.repeats(ts.within(shingles, document))
-    return shingles[~again], np.bincount(document[~again], minlength=len(words.counts))
-
-
 def sketch(docs: DataFrame, rules: NearDuplicates) -> DataFrame:
-    """Set size, an identifier of the set (128 bits) and both hash collections of every document."""
+    """Set size, the set's name and both hash collections of every document."""
     bands, size = rules.bands, rules.band
     seeds = ts.mix(np.arange(1, 2 * bands * size + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
@@ -94,10 +88,7 @@ def sketch(docs: DataFrame, rules: NearDuplicates) -> DataFrame:
                 full = np.flatnonzero(counts)
                 starts = (np.cumsum(counts) - counts)[full]
                 hashes = np.zeros((len(counts), 2 * bands), np.uint64)
-                identity = np.zeros((len(counts), 2), np.uint64)
                 if len(full):
-                    identity[full, 0] = np.add.reduceat(shingles, starts)
-                    identity[full, 1] = np.add.reduceat(ts.mix(shingles + np.uint64(1)), starts)
                     for k, seed in enumerate(seeds):
                         # The high half of a product with an odd seed orders shingles anew for each seed.
                         least = np.minimum.reduceat((shingles * seed) >> np.uint64(32), starts)
@@ -108,14 +99,14 @@ def sketch(docs: DataFrame, rules: NearDuplicates) -> DataFrame:
                     [
                         rows.column("doc_id"),
                         pa.array(counts.astype(np.int64)),
-                        pa.array([x.tobytes() for x in identity], pa.binary()),
+                        pa.array(node_names(shingles, counts)),
                         pa.ListArray.from_arrays(ends, pa.array(flat[:, :bands].ravel())),
                         pa.ListArray.from_arrays(ends, pa.array(flat[:, bands:].ravel())),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "first", "second"],
+                    ["doc_id", "n_shingles", "node", "first", "second"],
                 )
 
-    return docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text").mapInArrow(run, SKETCH)
+    return docs.select("doc_id", "text").mapInArrow(run, SKETCH)
 
 
 def _meet(classes: DataFrame) -> DataFrame:
@@ -184,116 +175,28 @@ def _candidates(classes: DataFrame) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, length: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in ts.pieces(batch):
-                shingles, counts = shingles_of(texts, length)
-                ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
-                lists = pa.ListArray.from_arrays(ends, pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows.column("node"), lists], ["node", "shingles"])
-
-    return docs.select("node", "text").mapInArrow(run, "node bigint, shingles array<bigint>")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough, as links (left, right)."""
-    common = F.size(F.array_intersect("a", "b"))
-    union = F.size("a") + F.size("b") - common
-    smaller, larger = F.least(F.size("a"), F.size("b")), F.greatest(F.size("a"), F.size("b"))
-    return (
-        pairs.join(sets.toDF("node", "a"), "node")
-        .join(sets.toDF("partner", "b"), "partner")
-        .where(100 * smaller >= percent * larger)
-        .where(100 * common >= percent * union)
-        .select(F.col("node").alias("left"), F.col("partner").alias("right"))
-    )
-
-
-def _shingle_counts(sets: DataFrame) -> np.ndarray:
-    """How many shingles of all sets begin with each value of the counted bits."""
-    shift = np.uint64(64 - COUNTED_BITS)
-
+def _shingle_counts(sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        counts = count_by_bits(np.zeros(0, np.uint64))
         for batch in batches:
-            shingles = batch.column("shingles").flatten().to_numpy().view(np.uint64)
-            counts += np.bincount((shingles >> shift).astype(np.int64), minlength=len(counts))
+            counts += count_by_bits(batch.column("shingles").flatten().to_numpy().view(np.uint64))
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bits", "n"])
 
-    found = sets.select("shingles").mapInArrow(run, "bits bigint, n bigint").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNTED_BITS, np.int64)
-    counts[found.column("bits").to_numpy()] = found.column("n").to_numpy()
-    return counts
-
+    return sets.select("shingles").mapInArrow(run, "bits bigint, n bigint")
 
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of every set, as many as make sure that similar sets share one.
 
-    A partner that reaches the threshold holds at least ``percent`` of the set, so it cannot miss
-    all of the others and one more. This holds for any order of shingles that is the same for all
-    sets; counts by part of the hash only make it a good one. ``rest`` is how many shingles of the
-    set come at this place of the order or later.
-    """
-    counts, shift = _shingle_counts(sets), np.uint64(64 - COUNTED_BITS)
+def _entries(sets: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+    """Every set's entries in the lists of its rarest shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("shingles")
-            sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
-            shingles = lists.flatten().to_numpy().view(np.uint64)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            shingles = shingles[np.lexsort((shingles, counts[(shingles >> shift).astype(np.int64)], row))]
-            rest = np.cumsum(sizes)[row] - np.arange(len(row))
-            rare = rest >= -(-percent * sizes // 100)[row]
-            columns = [shingles[rare].view(np.int64), batch.column("node").to_numpy()[row[rare]], sizes[row[rare]], rest[rare]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "node", "size", "rest"])
-
-    return sets.mapInArrow(run, "shingle bigint, node bigint, size bigint, rest bigint")
-
-
-def _between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs (node, partner) of different groups that can reach the threshold."""
-    # Where a shingle is the first that two sets share, they have no more in common than what follows
-    # it. The smaller set (or one of equal sets) therefore needs even fewer of its rarest shingles.
-    first = F.col("rest") * (100 + percent) >= 2 * percent * F.col("size")
-    rare = stored(_rarest(sets, percent).withColumn("first", first).join(groups, "node"), "rare-shingles")
-    largest = (
-        rare.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.max("first").alias("first"))
-        .groupBy("shingle")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"), F.max("first").alias("first"))
-        .where("first AND groups > 1")
-        .select("shingle", "largest")
-    )
-    shared = stored(rare.join(largest, "shingle").withColumn("outside", F.expr("component <> largest")), "shared-shingles")
-    smaller = shared.where("first")
-    larger = shared.select("shingle", *[F.col(x).alias(f"other_{x}") for x in ("node", "size", "rest", "component", "outside")])
-    # Of two documents of different groups at least one is outside the shingle's largest group.
-    met = smaller.where("outside").join(larger, "shingle"), smaller.where("not outside").join(larger.where("other_outside"), "shingle")
-    enough = F.least("rest", "other_rest") * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
-    return (
-        met[0]
-        .unionByName(met[1])
-        .where("component <> other_component AND size <= other_size")
-        .where(enough)
-        .select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("partner"))
-        .distinct()
-    )
-
+            sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            found = rarest(lists.flatten().to_numpy().view(np.uint64), sizes, common, percent)
+            yield entry_batch(batch.column("node").to_numpy(), sizes, *found)
 
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (node, component) after ``links`` have made some of them one."""
-    ends = (
-        links.join(groups.toDF("left", "a"), "left")
-        .join(groups.toDF("right", "b"), "right")
-        .select(F.col("a").alias("left"), F.col("b").alias("right"))
-    )
-    merged = connected_components(ends).toDF("component", "whole")
-    return stored(
-        groups.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component")), "groups"
-    )
+    return sets.mapInArrow(run, ENTRIES)
 
 
 def find_near_copies(docs: DataFrame, rules: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -301,39 +204,26 @@ def find_near_copies(docs: DataFrame, rules: NearDuplicates = NearDuplicates())
     sketches = stored(sketch(docs, rules), "sketches")
     classes = stored(
         sketches.where("n_shingles > 0")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), F.first("first").alias("first"), F.first("second").alias("second")),
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("least"), F.first("first").alias("first"), F.first("second").alias("second")),
         "classes",
     )
     candidates = stored(_candidates(classes), "candidates")
-    involved = stored(candidates.select(F.explode(F.array("node", "partner")).alias("node")).distinct(), "involved")
-    # The list grows with the corpus, so it is never broadcast on an estimate of its size.
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("node"), "text").join(
-        involved.hint("merge"), "node", "left_semi"
-    )
-    sets = stored(_sets(texts, rules.shingle_words), "shingle-sets")
+    involved = candidates.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+    involved = stored(classes.select("node", "least").join(involved, "node"), "involved")
+    sets = stored(read_sets(docs, involved, rules.shingle_words), "shingle-sets")
 
     closest = candidates.groupBy("node").agg(F.max_by("partner", F.struct("meetings", -F.col("partner"))).alias("partner"))
     groups = involved.select("node", F.col("node").alias("component"))
-    groups = _joined(groups, _verified(closest, sets, rules.percent))
-    # Other candidates matter only between groups that are still apart.
-    apart = (
-        candidates.join(groups.toDF("node", "a"), "node")
-        .join(groups.toDF("partner", "b"), "partner")
-        .where("a <> b")
-        .select("node", "partner")
-    )
-    groups = _joined(groups, _verified(apart, sets, rules.percent))
-    groups = _joined(groups, _verified(_between_groups(sets, groups, rules.percent), sets, rules.percent))
-    grouped = classes.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
-    result = sketches.select("doc_id", "n_shingles", "set_id").join(grouped, "set_id", "left")
-    real_id = F.when(F.col("doc_id") != -1, F.col("doc_id"))
-    component = F.coalesce("component_id", "doc_id")
-    return result.select(
-        real_id.alias("doc_id"),
-        "n_shingles",
-        F.when(component != -1, component).alias("component_id"),
-        (F.col("doc_id") == component).alias("kept"),
+    groups = join_groups(groups, similar(closest, sets, rules.percent))
+    common = commonness(_shingle_counts(sets))
+    shared = shared_entries(_entries(sets, common, rules.percent), rules.percent)
+    groups = join_groups(groups, links_between(shared, sets, groups, common, rules.percent))
+    named = sketches.select("doc_id", "n_shingles", "node").join(smallest_ids(classes, groups), "node", "left")
+    # A document without words is a group of its own.
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return named.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+        "kept", F.expr("doc_id <=> component_id")
     )
 
 

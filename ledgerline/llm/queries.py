@@ -16,6 +16,7 @@ from ledgerline.llm import (
     personal_data,
     quality,
     repeated_passages,
+    shingle_join,
     toxicity,
 )
 
@@ -149,3 +150,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined to all that share 85 % of their four-word shingles."""
+    return shingle_join.join_similar(documents(spark, folder), shingle_words=4, percent=85)
