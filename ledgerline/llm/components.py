@@ -10,11 +10,23 @@ from pyspark.sql import functions as F
 from ledgerline.session import shared_root
 
 
+# With this setting, Spark deletes a write's shuffle files as soon as the write has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """The frame written to the shared folder and read back: lineage ends there."""
+    """The frame written to the shared folder and read back: lineage ends there.
+
+    Nothing needs the shuffles before it any more, so they leave the disks at once.
+    """
     spark = frame.sparkSession
     folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    frame.write.parquet(folder)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import textscan as ts
+from ledgerline.llm.components import stored
 
 PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[list(b""".,;:!?"'()[]{}<>*#$%&|-_/""")] = True
@@ -60,59 +61,85 @@ def _sentences(texts: ts.Texts) -> tuple[ts.Words, np.ndarray, np.ndarray]:
     return words, hashes, np.cumsum(breaks) - 1
 
 
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """In how many documents, and in how many toxic ones, every word occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in ts.pieces(batch):
+                words, hashes, _ = _sentences(texts)
+                again, _ = ts.repeats(ts.within(hashes, words.document))
+                toxic = rows.column("toxic").take(pa.array(words.document[~again]))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[~again].view(np.int64)), toxic], ["word", "toxic"])
+
+    held = sample.select("text", "toxic").mapInArrow(run, "word bigint, toxic double")
+    return held.groupBy("word").agg(F.count("*").alias("documents"), F.sum("toxic").alias("bad"))
+
+
+def _telling_sentences(sample: DataFrame, telling: np.ndarray) -> DataFrame:
+    """Per document: its label, the telling words of its sentences, and how many sentences have none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in ts.pieces(batch):
+                words, hashes, number = _sentences(texts)
+                place = np.searchsorted(telling, hashes)
+                use = np.flatnonzero(np.append(telling, np.uint64(0))[place] == hashes)
+                n = rows.num_rows
+                owner = words.document[np.flatnonzero(np.diff(number, prepend=-1))]
+                kept = np.unique(number[use])
+                plain = np.bincount(owner, minlength=n) - np.bincount(owner[kept], minlength=n)
+                ends = pa.array(np.append(0, np.cumsum(np.bincount(words.document[use], minlength=n))).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (place[use], np.searchsorted(kept, number[use]))]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("toxic"), pa.array(plain), *lists], ["toxic", "plain", "words", "sentences"]
+                )
+
+    return sample.select("text", "toxic").mapInArrow(
+        run, "toxic double, plain bigint, words array<int>, sentences array<int>"
+    )
+
+
 def fit(labelled: DataFrame, max_documents: int = 8_000, rounds: int = 300) -> ToxicityModel:
-    """Fit on at most ``max_documents`` rows of (doc_id, text, toxic), chosen by a hash of doc_id."""
+    """Fit on at most ``max_documents`` rows of (doc_id, text, toxic), chosen by a hash of doc_id.
+
+    Texts stay with the executors: the driver gets the telling words of each sentence only.
+    """
     sample = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    rows = sample.select("text", F.col("toxic").cast("double").alias("toxic")).toArrow().combine_chunks()
-    if not rows.num_rows:
+    sample = stored(sample.select("doc_id", "text", F.col("toxic").cast("double").alias("toxic")).repartition("doc_id"), "labelled")
+    size = sample.agg(F.count("*").alias("n"), F.avg("toxic").alias("rate")).first()
+    if not size.n:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -3.0)
-    toxic = rows.column("toxic").to_numpy()
-    pieces = [x for batch in rows.to_batches() for x in ts.pieces(batch)]
 
     # Words that toxic and clean documents hold about equally often say nothing: leave them out.
-    held, labels, row = [], [], 0
-    for piece, texts in pieces:
-        words, hashes, _ = _sentences(texts)
-        again, _ = ts.repeats(ts.within(hashes, words.document))
-        held.append(hashes[~again])
-        labels.append(toxic[row + words.document[~again]].astype(np.float32))
-        row += piece.num_rows
-    held, labels = np.concatenate(held), np.concatenate(labels)
-    order = np.argsort(held)
-    held, labels = held[order], labels[order]
-    heads = np.flatnonzero(np.append(True, held[1:] != held[:-1])[: len(held)])
-    documents = np.diff(heads, append=len(held))
-    bad = np.add.reduceat(labels, heads, dtype=np.float64) if len(heads) else np.zeros(0)
-    rate = toxic.mean()
-    surprise = (bad - documents * rate) / np.sqrt(documents * rate * (1 - rate) + 1e-9)
-    telling = held[heads[(documents >= 5) & (np.abs(surprise) >= 4)]]
-    del held, labels, order
-
-    feature, at, sentence_owner, offset, row = [], [], [], 0, 0
-    for piece, texts in pieces:
-        words, hashes, number = _sentences(texts)
-        place = np.searchsorted(telling, hashes)
-        use = np.append(telling, np.uint64(0))[place] == hashes
-        feature.append(place[use])
-        at.append(number[use] + offset)
-        first = np.flatnonzero(np.diff(number, prepend=-1))
-        sentence_owner.append(words.document[first] + row)
-        offset, row = offset + len(first), row + piece.num_rows
-    feature, at, sentence_owner = map(np.concatenate, (feature, at, sentence_owner))
+    surprise = (F.col("bad") - F.col("documents") * size.rate) / F.sqrt(
+        F.col("documents") * (size.rate * (1 - size.rate)) + 1e-9
+    )
+    found = _word_counts(sample).where((F.col("documents") >= 5) & (F.abs(surprise) >= 4)).select("word").toArrow()
+    telling = np.sort(found.column("word").to_numpy().view(np.uint64))
+
+    rows = _telling_sentences(sample, telling).toArrow().combine_chunks()
+    toxic, plain = rows.column("toxic").to_numpy(), rows.column("plain").to_numpy()
+    lists = [rows.column(x).combine_chunks() for x in ("words", "sentences")]
+    feature, sentence = (x.flatten().to_numpy() for x in lists)
+    row = np.repeat(np.arange(len(toxic)), lists[0].value_lengths().to_numpy(zero_copy_only=False))
+    heads = np.ones(len(row), bool)
+    heads[1:] = (row[1:] != row[:-1]) | (sentence[1:] != sentence[:-1])
+    at, owner = np.cumsum(heads) - 1, row[heads]
 
     weights, base = np.zeros(len(telling)), -6.0
     speed, speed_base = np.full(len(telling), 1e-6), 1e-6
     for _ in range(rounds):
-        logit = base + np.bincount(at, weights=weights[feature], minlength=offset)
-        chance = 1 / (1 + np.exp(-logit))
-        total = np.bincount(sentence_owner, weights=np.logaddexp(0, logit), minlength=rows.num_rows)
+        logit = base + np.bincount(at, weights=weights[feature], minlength=len(owner))
+        total = np.bincount(owner, weights=np.logaddexp(0, logit), minlength=len(toxic)) + plain * np.logaddexp(0, base)
         pull = 1 - toxic / -np.expm1(-np.maximum(total, 1e-9))
-        slope = chance * pull[sentence_owner]
+        slope = pull[owner] / (1 + np.exp(-logit))
+        slope_base = slope.sum() + (pull * plain).sum() / (1 + np.exp(-base))
         change = np.bincount(feature, weights=slope[at], minlength=len(telling)) + 0.05 * weights
         speed += change**2
-        speed_base += slope.sum() ** 2
+        speed_base += slope_base**2
         weights -= 0.5 * change / np.sqrt(speed)
-        base -= 0.5 * slope.sum() / np.sqrt(speed_base)
+        base -= 0.5 * slope_base / np.sqrt(speed_base)
     return ToxicityModel(telling, weights, float(base))
 
 
