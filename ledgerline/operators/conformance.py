@@ -15,8 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline import schemas
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -97,82 +95,66 @@ def conforming(df: DataFrame, spec: TableSpec, duplicate_ids: DataFrame | None =
 
 # ---------------------------------------------------------------------------
 # Constraint audit of stored tables
-#
-# Checks are batched so an audit costs few passes: all row-level checks of a table
-# in one aggregate, all unique keys of a table in one shuffle, and all foreign keys
-# that point at one parent in one anti join.
-
-_AUDIT_COLS = ["table_name", "rule", "violations"]
 
 
-def row_checks(df: DataFrame, table: str, checks: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Counts of rows failing each ``(rule, bad)`` check, in one aggregate.
+@dataclass(frozen=True)
+class Constraints:
+    """Declared constraints of a stored table.
 
-    A check yielding NULL passes, as a SQL CHECK does.
+    ``broken`` names each CHECK and gives the SQL condition of rows that break it (NULL
+    passes); ``references`` maps a foreign key to its parent table and that table's key.
     """
-    counts = df.agg(*[F.count_if(F.coalesce(bad, F.lit(False))).alias(rule) for rule, bad in checks])
-    return counts.unpivot([], [rule for rule, _ in checks], "rule", "violations").select(
-        F.lit(table).alias("table_name"), "rule", "violations"
-    )
-
 
-def not_null(cols: Sequence[str]) -> list[tuple[str, Column]]:
-    return [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
+    required: Sequence[str]
+    unique: Sequence[str]
+    broken: dict[str, str] = field(default_factory=dict)
+    max_lengths: dict[str, int] = field(default_factory=dict)
+    references: dict[str, tuple[str, str]] = field(default_factory=dict)
 
 
-def max_length(limits: dict) -> list[tuple[str, Column]]:
-    return [(f"length:{c}", F.char_length(c) > F.lit(n)) for c, n in limits.items()]
-
-
-def unique_keys(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """Rows whose single-column key occurs more than once, for several keys in one shuffle.
-
-    Keys must be castable to BIGINT (dates are compared by their day number).
-    """
-
-    def as_long(c):
-        dtype = df.schema[c].dataType.simpleString()
-        return F.unix_date(F.col(c)).cast("bigint") if dtype == "date" else F.col(c).cast("bigint")
-
-    exploded = df.select(
-        F.explode(F.array(*[F.struct(F.lit(k).alias("k"), as_long(k).alias("v")) for k in keys])).alias("_e")
-    ).where(F.col("_e.v").isNotNull())
-    repeated = (
-        exploded.groupBy(F.col("_e.k").alias("k"), F.col("_e.v").alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .groupBy("k")
-        .agg(F.sum("n").alias("violations"))
-    )
-    return repeated.select(
-        F.lit(table).alias("table_name"), F.concat(F.lit("unique:"), F.col("k")).alias("rule"), "violations"
+def _counted(df: DataFrame, counts: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """One row per (table, rule, SQL aggregate), all of them taken in one aggregate over ``df``."""
+    rows = ", ".join(
+        f"struct('{table}' AS table_name, '{rule}' AS rule, CAST({count} AS BIGINT) AS violations)"
+        for table, rule, count in counts
     )
+    return df.agg(F.expr(f"array({rows})").alias("found")).selectExpr("inline(found)")
 
 
-def foreign_keys(children: Sequence[tuple[DataFrame, str, str]], parent: DataFrame, pk: str, parent_name: str) -> DataFrame:
-    """Child rows whose non-NULL foreign key has no parent, for several children of one parent.
-
-    ``children`` holds ``(frame, table, fk column)`` triples.
-    """
-    refs = None
-    for frame, table, fk in children:
-        part = frame.where(F.col(fk).isNotNull()).select(
-            F.lit(table).alias("table_name"),
-            F.lit(f"foreign_key:{fk}->{parent_name}").alias("rule"),
-            F.col(fk).cast("bigint").alias("_ref"),
-        )
-        refs = part if refs is None else refs.unionByName(part)
-    orphans = refs.join(parent.select(F.col(pk).cast("bigint").alias("_ref")), on="_ref", how="left_anti")
-    return orphans.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
-
+def _row_counts(df: DataFrame, table: str, declared: Constraints) -> DataFrame:
+    bad = {f"not_null:{x}": f"{x} IS NULL" for x in declared.required}
+    bad |= {f"check:{name}": condition for name, condition in declared.broken.items()}
+    bad |= {f"length:{x}": f"char_length({x}) > {n}" for x, n in declared.max_lengths.items()}
+    return _counted(df, [(table, rule, f"count_if({condition})") for rule, condition in bad.items()])
 
-def audit(checks: Sequence[DataFrame]) -> DataFrame:
-    """Union of check counts, keeping only violated rules."""
-    out = reduce(lambda a, b: a.union(b), [c.select(*_AUDIT_COLS) for c in checks])
-    return out.where(F.col("violations") > 0).select(
-        "table_name", "rule", F.col("violations").cast("bigint").alias("violations")
-    )
 
+def _key_counts(tables: dict[str, DataFrame], declared: dict[str, Constraints]) -> DataFrame:
+    """Repeated unique keys and references without a parent, of all tables at once.
 
-def empty_quarantine(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.QUARANTINE)
+    Every key value is counted where it is declared and where it is referred to. Counts are
+    combined before the shuffle, so a parent with very many children is a few rows there.
+    """
+    counts, refs, parts = [], [], []
+    for table, rules in declared.items():
+        types = {f.name: f.dataType.typeName() for f in tables[table].schema.fields}
+        uses = []
+        for x in rules.unique:
+            uses.append((x, f"{table}.{x}", -1))
+            counts.append((table, f"unique:{x}", f"coalesce(sum(own) FILTER (WHERE name = '{table}.{x}' AND own > 1), 0)"))
+        for x, (parent, key) in rules.references.items():
+            uses.append((x, f"{parent}.{key}", len(refs)))
+            counts.append((table, f"foreign_key:{x}->{parent}", f"coalesce(sum(ref_{len(refs)}) FILTER (WHERE own = 0), 0)"))
+            refs.append(f"ref_{len(refs)}")
+        # Dates are compared by their day number.
+        values = {x: f"unix_date({x})" if types[x] == "date" else x for x, _, _ in uses}
+        keys = [f"struct('{name}' AS name, CAST({values[x]} AS BIGINT) AS value, {role} AS role)" for x, name, role in uses]
+        parts.append(tables[table].selectExpr(f"inline(array({', '.join(keys)}))"))
+    found = reduce(DataFrame.union, parts).where("value IS NOT NULL").groupBy("name", "value")
+    own = F.expr("count_if(role = -1)").alias("own")
+    return _counted(found.agg(own, *[F.expr(f"count_if(role = {k})").alias(x) for k, x in enumerate(refs)]), counts)
+
+
+def audit(tables: dict[str, DataFrame], declared: dict[str, Constraints]) -> DataFrame:
+    """table_name, rule and violations of every violated constraint of ``tables``."""
+    parts = [_row_counts(tables[name], name, rules) for name, rules in declared.items()]
+    return reduce(DataFrame.union, [*parts, _key_counts(tables, declared)]).where("violations > 0")

@@ -1,37 +1,33 @@
-"""Grouped lowest-id lookups that stay balanced when one key holds most rows.
+"""Grouped and parent lookups that stay balanced when one key holds most rows.
 
-Deduplication keeps the lowest id per natural key, and duplicate rules report that
-lowest id on every other row. A window partitioned by the natural key would send a
-hot key (one subscription with a tenth of all payments) to a single task, so both
-operations are built from partial aggregates and joins instead:
+A window partitioned by a natural key would send a large key (one subscription with a tenth
+of all payments) to a single task, and so would a plain join. Instead:
 
-* ``group_min`` aggregates map-side first, so a hot key costs one partial row per task.
 * ``keep_lowest`` takes, per key, the minimum of a struct led by the id: the whole row
   with the lowest id, found by partial aggregation with no join back.
-* ``attach_group_min`` salts rows by a hash of their id, takes the minimum per
-  ``(key, salt)`` and per key, and joins back on ``(key, salt)``; a hot key is
-  spread over ``salt_buckets`` partitions.
+* ``lookup_join`` cuts the rows of a large key into parts of bounded size and repeats the
+  other side's rows once per part. Rows without a key match nothing and go anywhere.
+* ``attach_lowest`` looks up the lowest id of every repeated key that way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT_BUCKETS = 64
+from ledgerline.session import hold
+
+# Rows of one key that a task may take; keys with more are cut into parts.
+ROWS_PER_TASK = 2_000_000
 
 
 def _all_present(keys) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def group_min(df: DataFrame, keys: list[str], order_col: str, out: str = "group_min") -> DataFrame:
-    """One row per natural key with no NULL part: ``keys`` and the lowest ``order_col``."""
-    return df.where(_all_present(keys)).groupBy(*keys).agg(F.min(order_col).alias(out))
-
-
 def keep_lowest(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """Keep, per natural key, only the row with the lowest ``order_col`` (unique).
 
@@ -45,45 +41,51 @@ def keep_lowest(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_lowest.{c}").alias(c) for c in [order_col, *others]]).select(df.columns)
 
 
-def attach_group_min(
-    df: DataFrame,
-    keys: list[str],
-    order_col: str,
-    out: str = "group_min",
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Rows whose key parts are all present, each with the lowest ``order_col`` of its key."""
-    keyed = df.where(_all_present(keys)).withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(order_col)), F.lit(salt_buckets))
-    )
-    per_salt = keyed.groupBy(*keys, "_salt").agg(F.min(order_col).alias("_salt_min"))
-    per_key = per_salt.groupBy(*keys).agg(F.min("_salt_min").alias(out))
-    salted = per_salt.join(per_key, on=keys, how="inner").select(*keys, "_salt", out)
-    return keyed.join(salted, on=[*keys, "_salt"], how="inner").drop("_salt")
-
+def large_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The keys of ``counts`` (keys, rows) with more rows than a task may take, and their ``parts``.
 
-# A key is hot when it holds at least 1/HOT_SHARE of a table's rows, so there are at
-# most HOT_SHARE hot keys: few enough to broadcast whatever the size of the data.
-HOT_SHARE = 1000
+    There are at most as many as the table has tasks' worth of rows.
+    """
+    parts = F.ceil(F.col("rows") / rows_per_task).cast("bigint").alias("parts")
+    return counts.where(F.col("rows") > rows_per_task).select(*keys, parts)
 
 
-def hot_keys(df: DataFrame, key: str, share: int = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``1/share`` of the rows with a non-NULL key (at most
-    ``share`` keys). Only the key column is scanned and it is counted map-side."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") * F.lit(share) >= F.col("_total")).select(key)
+def _joined_in_parts(child: DataFrame, parent: DataFrame, keys: list[str], how: str, large: DataFrame) -> DataFrame:
+    row = F.xxhash64(*child.columns)
+    part, parts = F.lit(0).cast("bigint"), F.array(F.lit(0).cast("bigint"))
+    if not large.isEmpty():
+        child = child.join(F.broadcast(large), on=keys, how="left")
+        parent = parent.join(F.broadcast(large), on=keys, how="left")
+        part = F.pmod(row, F.coalesce("parts", F.lit(1)))
+        parts = F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1)
+    child = child.withColumn("_part", F.when(_all_present(keys), part).otherwise(row)).drop("parts")
+    parent = parent.withColumn("_part", F.explode(parts)).drop("parts")
+    return child.join(parent, on=[*keys, "_part"], how=how).drop("_part")
 
 
-def lookup_join(child: DataFrame, parent: DataFrame, key: str, how: str = "inner", share: int = HOT_SHARE) -> DataFrame:
-    """Many-to-one join of ``child`` to ``parent`` (unique in ``key``) that splits hot keys.
+def lookup_join(
+    child: DataFrame, parent: DataFrame, key: str, how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``child`` joined to ``parent`` on ``key``, with large keys of ``child`` spread over tasks.
 
-    Child rows of hot keys meet a broadcast of their parent rows (at most ``share`` of
-    them, as the parent is unique in ``key``) without a shuffle; all other rows take a
-    shuffled join. ``how`` is ``inner`` or ``left``.
+    ``how`` is ``inner`` or ``left``. Keys are counted first, by one small job that reads
+    nothing but the key column.
     """
-    hot = F.broadcast(hot_keys(child, key, share))
-    hot_parents = F.broadcast(parent.join(hot, on=key, how="left_semi"))
-    hot_rows = child.join(hot, on=key, how="left_semi").join(hot_parents, on=key, how=how)
-    cold_rows = child.join(hot, on=key, how="left_anti").join(parent, on=key, how=how)
-    return hot_rows.unionByName(cold_rows)
+    counts = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return _joined_in_parts(child, parent, [key], how, large_keys(counts, [key], rows_per_task))
+
+
+def attach_lowest(
+    df: DataFrame, keys: list[str], order_col: str, out: str = "lowest", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """All rows, each with the lowest ``order_col`` of its key, or NULL where no other row has
+    the key or a part of it is NULL."""
+    repeated = (
+        df.where(_all_present(keys))
+        .groupBy(*keys)
+        .agg(F.min(order_col).alias(out), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+    )
+    # Read by the join and by the search for large keys.
+    repeated = hold(repeated)
+    return _joined_in_parts(df, repeated.drop("rows"), keys, "left", large_keys(repeated, keys, rows_per_task))

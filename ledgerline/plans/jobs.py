@@ -272,15 +272,28 @@ def rerun_without_changes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(parts)
 
 
-def _replay(spark: SparkSession, folder: str, label: str, with_edits: bool = True) -> Warehouse:
+def _raw_at(spark: SparkSession, folder: str, bound, root: str) -> RawTables:
+    """The patched raw state at ``bound``, stored once, as a load reads it many times."""
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        # Payments have no edits: their landed rows are read where they are.
+        return df if name == "raw_transactions" else _stored(spark, root, name, df, schemas.RAW[name])
+
+    return patched_raw(spark, folder, bound).map(store)
+
+
+def _replay(spark: SparkSession, folder: str, label: str, with_edits: bool = True, reports: bool = True) -> Warehouse:
     """One load per completed-run boundary of the source run log, then one at the
     latest landing time; each sees the raw state (patched by edits) at its boundary."""
     spark = tune(spark)
     last = latest_input_landing(spark, folder) if with_edits else latest_landing(read_raw(spark, folder))
     wh = Warehouse(spark, new_workspace(spark, label))
-    for bound in completed_boundaries(spark, folder, last):
-        raw = patched_raw(spark, folder, bound) if with_edits else read_raw(spark, folder).landed_by(bound)
-        run_load(wh, raw, bound)
+    for step, bound in enumerate(completed_boundaries(spark, folder, last)):
+        if with_edits:
+            raw = _raw_at(spark, folder, bound, f"{wh.root}/patched/step={step}")
+        else:
+            raw = read_raw(spark, folder).landed_by(bound)
+        run_load(wh, raw, bound, reports=reports)
         release()
     return wh
 
@@ -292,7 +305,7 @@ def replay_edit_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_fact_subscription_missing(spark: SparkSession, folder: str) -> DataFrame:
     """After the replayed loads: clean subscriptions that still have no fact."""
-    wh = _replay(spark, folder, "replay-facts")
+    wh = _replay(spark, folder, "replay-facts", reports=False)
     return rules.fact_subscription_missing(
         wh.published("clean_subscriptions"), wh.published("clean_customers"), wh.published("fact_subscription")
     )
@@ -301,13 +314,13 @@ def dq_fact_subscription_missing(spark: SparkSession, folder: str) -> DataFrame:
 def dq_fact_active_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """After the replayed loads: subscription facts whose active flag disagrees with
     having no end date (empty for a correct load)."""
-    wh = _replay(spark, folder, "replay-active")
+    wh = _replay(spark, folder, "replay-active", reports=False)
     return rules.fact_active_mismatch(wh.published("fact_subscription"))
 
 
 def dq_fact_transaction_missing(spark: SparkSession, folder: str) -> DataFrame:
     """After the replayed loads: clean transactions that still have no fact."""
-    wh = _replay(spark, folder, "replay-tx")
+    wh = _replay(spark, folder, "replay-tx", reports=False)
     return rules.fact_transaction_missing(wh.published("clean_transactions"), wh.published("fact_transaction"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import joined, out_of_range, text
 from ledgerline.operators.conformance import TableSpec, conforming
-from ledgerline.operators.groups import attach_group_min, lookup_join
+from ledgerline.operators.groups import attach_lowest, lookup_join
 from ledgerline.operators.quality import Rule, issues_from, union_all
 from ledgerline.sources.tables import RawTables
 
@@ -65,7 +65,7 @@ RAW_SPECS = {
 }
 
 c = F.col
-DUP = "group_min"
+DUP = "lowest_id"
 PARENT = "parent"
 LOWEST = "lowest"
 
@@ -298,14 +298,6 @@ def plan_key_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("_k_name", F.upper("plan_name"))
 
 
-def _with_lowest(df: DataFrame, keys, id_col: str) -> DataFrame:
-    """All rows, each with the lowest id of its natural key (NULL when a part is NULL)."""
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    keyed = attach_group_min(df, keys, id_col, out=DUP)
-    unkeyed = df.where(~present).withColumn(DUP, F.lit(None).cast("bigint"))
-    return keyed.unionByName(unkeyed)
-
-
 def _needs(rules) -> set:
     return set().union(*[r.needs for r in rules]) if rules else set()
 
@@ -313,14 +305,14 @@ def _needs(rules) -> set:
 def customer_issues(customers: DataFrame, rules) -> DataFrame:
     frame = customers
     if LOWEST in _needs(rules):
-        frame = _with_lowest(customer_key_columns(frame), CUSTOMER_KEY, "customer_id")
+        frame = attach_lowest(customer_key_columns(frame), CUSTOMER_KEY, "customer_id", out=DUP)
     return issues_from(frame, "customer_id", CUSTOMERS, rules)
 
 
 def plan_issues(plans: DataFrame, rules) -> DataFrame:
     frame = plans
     if LOWEST in _needs(rules):
-        frame = _with_lowest(plan_key_columns(frame), PLAN_KEY, "plan_id")
+        frame = attach_lowest(plan_key_columns(frame), PLAN_KEY, "plan_id", out=DUP)
     return issues_from(frame, "plan_id", PLANS, rules)
 
 
@@ -328,14 +320,14 @@ def subscription_issues(subs: DataFrame, customers: DataFrame, plans: DataFrame,
     frame = subs
     needs = _needs(rules)
     if LOWEST in needs:
-        frame = _with_lowest(frame, SUBSCRIPTION_KEY, "sub_id")
+        frame = attach_lowest(frame, SUBSCRIPTION_KEY, "sub_id", out=DUP)
     if "customer" in needs:
         parent = customers.select(
             "customer_id",
             F.col("signup_date").alias("p_signup_date"),
             F.lit(True).alias("p_customer_exists"),
         )
-        frame = frame.join(parent, on="customer_id", how="left")
+        frame = lookup_join(frame, parent, "customer_id", how="left")
     if "plan" in needs:
         frame = frame.join(
             plans.select("plan_id", F.lit(True).alias("p_plan_exists")), on="plan_id", how="left"
@@ -347,7 +339,7 @@ def transaction_issues(tx: DataFrame, subs: DataFrame, rules) -> DataFrame:
     frame = tx
     needs = _needs(rules)
     if LOWEST in needs:
-        frame = _with_lowest(frame, TRANSACTION_KEY, "tx_id")
+        frame = attach_lowest(frame, TRANSACTION_KEY, "tx_id", out=DUP)
     if "subscription" in needs:
         parent = subs.select(
             "sub_id",

@@ -153,24 +153,19 @@ def subscription_facts(
     plans = clean_plans.select(c("plan_id").alias("_cp_id"), "source_plan_id")
     dplans = dim_plan.select("source_plan_id", c("plan_id").alias("_dim_plan_id"))
     rollup = payment_rollup(clean_tx).withColumnRenamed("sub_id", "_cs_id")
+    subs = clean_subs.select(
+        c("sub_id").alias("_cs_id"),
+        "source_sub_id",
+        c("customer_id").alias("_cc_id"),
+        c("plan_id").alias("_cp_id"),
+        "start_date",
+        "end_date",
+        "amount",
+    )
+    # Versions are named by the clean customer first, so subscriptions meet them in one join.
+    versions = customers.join(versions, on="source_customer_id", how="inner").drop("source_customer_id")
     base = (
-        clean_subs.select(
-            c("sub_id").alias("_cs_id"),
-            "source_sub_id",
-            c("customer_id").alias("_cc_id"),
-            c("plan_id").alias("_cp_id"),
-            "start_date",
-            "end_date",
-            "amount",
-        )
-        .join(customers, on="_cc_id", how="inner")
-        .join(
-            versions,
-            on=[
-                "source_customer_id",
-            ],
-            how="inner",
-        )
+        lookup_join(subs, versions, "_cc_id")
         .where((c("start_date") >= c("valid_from")) & (c("start_date") <= c("valid_to")))
         .join(plans, on="_cp_id", how="inner")
         .join(dplans, on="source_plan_id", how="inner")

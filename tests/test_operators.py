@@ -5,22 +5,23 @@ import random
 
 
 from ledgerline.operators.edits import apply_edits
-from ledgerline.operators.groups import attach_group_min, keep_lowest
+from ledgerline.operators.groups import attach_lowest, keep_lowest, lookup_join
 from ledgerline.operators.keys import assign_surrogates
 from ledgerline import schemas
 
 
-def test_attach_group_min_matches_brute_force_with_hot_key(spark):
+def test_lowest_ids_match_brute_force_with_a_key_cut_into_parts(spark):
     rng = random.Random(7)
-    rows = [(i, "hot" if i % 3 == 0 else f"k{rng.randint(0, 40)}", None if i % 17 == 0 else "x") for i in range(1, 600)]
+    rows = [(i, "large" if i % 3 == 0 else f"k{rng.randint(0, 400)}", None if i % 17 == 0 else "x") for i in range(1, 600)]
     df = spark.createDataFrame(rows, "id BIGINT, k STRING, k2 STRING")
-    got = {r.id: r.group_min for r in attach_group_min(df, ["k", "k2"], "id", salt_buckets=8).collect()}
     expect = {}
     for i, k, k2 in rows:
-        if k2 is None:
-            continue
-        expect[i] = min(j for j, kk, kk2 in rows if kk == k and kk2 == k2)
-    assert got == expect
+        same = [j for j, kk, kk2 in rows if kk == k and kk2 == k2]
+        expect[i] = min(same) if k2 and len(same) > 1 else None
+    for rows_per_task in (50, 1_000):
+        found = attach_lowest(df, ["k", "k2"], "id", rows_per_task=rows_per_task).collect()
+        assert len(found) == len(rows)
+        assert {r.id: r.lowest for r in found} == expect
 
 
 def test_keep_lowest_drops_higher_ids(spark):
@@ -87,15 +88,29 @@ def test_apply_edits_follows_landing_order_and_nulls(spark):
     assert out[2].country == "Y" and out[2].ingested_at == t(2024, 1, 2)
 
 
-def test_lookup_join_splits_hot_keys_without_changing_the_result(spark):
-    from ledgerline.operators.groups import hot_keys, lookup_join
-
+def test_lookup_join_spreads_large_and_missing_keys_without_changing_the_result(spark):
     child = spark.createDataFrame(
         [(i, 1 if i % 2 == 0 else (None if i % 7 == 0 else i % 5 + 2)) for i in range(200)], "id BIGINT, k BIGINT"
     )
-    parent = spark.createDataFrame([(k, f"p{k}") for k in (1, 2, 3, 4)], "k BIGINT, name STRING")
-    assert [r.k for r in hot_keys(child, "k", share=4).collect()] == [1]
+    # Two rows for one key, as a customer has several versions.
+    parent = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "k BIGINT, name STRING")
+    order = lambda df: sorted((r.id, r.k or 0, r.name or "") for r in df.select("id", "k", "name").collect())
     for how in ("inner", "left"):
-        got = sorted(tuple(r) for r in lookup_join(child, parent, "k", how=how, share=4).select("id", "k", "name").collect())
-        expect = sorted(tuple(r) for r in child.join(parent, on="k", how=how).select("id", "k", "name").collect())
-        assert got == expect
+        for rows_per_task in (30, 1_000):
+            assert order(lookup_join(child, parent, "k", how, rows_per_task)) == order(child.join(parent, "k", how))
+
+
+def test_rows_of_a_large_key_and_without_a_key_reach_many_tasks(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        child = spark.range(4_000).selectExpr("id", "IF(id % 2 = 0, 1, NULL) AS k")
+        parent = spark.createDataFrame([(1, "a")], "k INT, name STRING")
+        joined = lookup_join(child, parent, "k", "left", rows_per_task=100)
+        tasks = joined.selectExpr("k", "spark_partition_id() AS task").groupBy("k").agg({"task": "approx_count_distinct"})
+        assert all(r[1] >= 4 for r in tasks.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
