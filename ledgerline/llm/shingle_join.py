@@ -33,6 +33,7 @@ from ledgerline.llm import textscan as ts
 from ledgerline.llm.components import stored
 from ledgerline.llm.similar_sets import (
     ENTRIES,
+    alike,
     commonness,
     count_by_bits,
     entry_batch,
@@ -43,7 +44,6 @@ from ledgerline.llm.similar_sets import (
     read_sets,
     shared_entries,
     shingles_of,
-    similar,
     smallest_ids,
 )
 
@@ -156,18 +156,23 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     smallest = -(-percent * (largest + 1) // 100)
     shared = shared_entries(_entries(docs, common, shingle_words, percent, smallest), percent)
     small = stored(_small_links(scanned.where("subset IS NOT NULL"), percent), "small-links")
-    involved = shared.select("node").distinct()
-    sets = stored(read_sets(docs, classes.join(involved, "node"), shingle_words), "shingle-sets")
 
     # Most copies join their group through the set that comes first in the longest of their lists.
     lists = shared.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min_by("node", F.expr("struct(size - rest, node)")).alias("partner")
     )
-    nearest = (
-        shared.join(lists, "shingle").groupBy("node").agg(F.max_by("partner", F.expr("struct(n, rest)")).alias("partner"))
+    nearest = stored(
+        shared.join(lists, "shingle").groupBy("node").agg(F.max_by("partner", F.expr("struct(n, rest)")).alias("partner")),
+        "nearest-sets",
     )
-    links = small.unionByName(similar(nearest.where("node <> partner"), sets, percent))
-    nodes = involved.unionByName(small.select(F.explode(F.array("left", "right")).alias("node"))).distinct()
+    # Sets are large: each is read with its partner's name, and only partners move a second time.
+    partners = nearest.where("node <> partner").select(F.col("partner").alias("node"), F.lit(True).alias("central")).distinct()
+    involved = classes.join(nearest, "node").join(partners, "node", "left")
+    sets = stored(read_sets(docs, involved, shingle_words), "shingle-sets")
+    central = sets.where("central").select(F.col("node").alias("partner"), F.col("shingles").alias("b"))
+    own = sets.where("node <> partner").select("node", "partner", F.col("shingles").alias("a"))
+    links = small.unionByName(alike(own.join(central, "partner"), percent))
+    nodes = nearest.select("node").unionByName(small.select(F.explode(F.array("left", "right")).alias("node"))).distinct()
     groups = join_groups(nodes.select("node", F.col("node").alias("component")), links)
     groups = join_groups(groups, links_between(shared, sets, groups, common, percent))
     named = found.join(smallest_ids(classes, groups), "node", "left")

@@ -71,7 +71,8 @@ def node_names(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def read_sets(docs: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
-    """(node, shingles) of ``nodes`` (node, least: a doc_id that has this set)."""
+    """The sets (shingles) of ``nodes`` (node, least: a doc_id that has this set), with their other columns."""
+    kept = [x for x in nodes.columns if x != "least"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,11 +82,13 @@ def read_sets(docs: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, pa.array(shingles.view(np.int64)))
                 # Another text under the same doc_id has another name.
                 own = rows.column("node").to_numpy() == node_names(shingles, counts)
-                yield pa.RecordBatch.from_arrays([rows.column("node"), lists], ["node", "shingles"]).filter(pa.array(own))
+                found = pa.RecordBatch.from_arrays([*map(rows.column, kept), lists], [*kept, "shingles"])
+                yield found.filter(pa.array(own))
 
     # The nodes grow with the corpus, so they are never broadcast on an estimate of their size.
     texts = docs.select("doc_id", "text").join(nodes.hint("merge"), F.expr("doc_id <=> least"))
-    return texts.select("node", "text").mapInArrow(run, "node bigint, shingles array<bigint>")
+    types = dict(nodes.dtypes)
+    return texts.select(*kept, "text").mapInArrow(run, ", ".join(f"{x} {types[x]}" for x in kept) + ", shingles array<bigint>")
 
 
 def count_by_bits(shingles: np.ndarray) -> np.ndarray:
@@ -141,20 +144,24 @@ def shared_entries(entries: DataFrame, percent: int) -> DataFrame:
     return stored(entries.join(lists.select("shingle"), "shingle").distinct(), "shared-shingles")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (node, partner) whose full sets are similar, as links (left, right)."""
+def alike(compared: DataFrame, percent: int) -> DataFrame:
+    """The pairs (node, partner) whose sets a and b are similar, as links (left, right)."""
     common = F.size(F.array_intersect("a", "b"))
     union = F.size("a") + F.size("b") - common
     smaller, larger = F.least(F.size("a"), F.size("b")), F.greatest(F.size("a"), F.size("b"))
     return (
-        pairs.join(sets.toDF("node", "a"), "node")
-        .join(sets.toDF("partner", "b"), "partner")
-        .where(100 * smaller >= percent * larger)
+        compared.where(100 * smaller >= percent * larger)
         .where(100 * common >= percent * union)
         .select(F.col("node").alias("left"), F.col("partner").alias("right"))
     )
 
 
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (node, partner) whose full sets are similar, as links (left, right)."""
+    sets = sets.select("node", "shingles")
+    return alike(pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("partner", "b"), "partner"), percent)
+
+
 def _differences(pairs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     """How each set (a) differs from its pivot (b): its rarest differences, as many as similar sets must share one.
 
@@ -244,6 +251,7 @@ def links_between(shared: DataFrame, sets: DataFrame, groups: DataFrame, common:
     enough = f"least(rest, other_rest) * {100 + percent} >= {percent} * (size + other_size)"
     pairs = short.where("first").join(other, "shingle").where("component <> other_component AND size <= other_size").where(enough)
 
+    sets = sets.select("node", "shingles")
     long = met.where(f"n > {SHORT_LIST}").select("node", "component", "pivot").distinct()
     compared = long.join(sets.toDF("node", "a"), "node").join(sets.toDF("pivot", "b"), "pivot")
     compared = stored(_differences(compared, common, percent), "differences")
