@@ -246,12 +246,15 @@ def links_between(shared: DataFrame, sets: DataFrame, groups: DataFrame, common:
     lists = lists.drop("node").join(pivots, "component", "left").select("shingle", "n", "pivot")
     met = stored(tagged.join(lists, "shingle"), "met-sets")
 
+    # Most sets are in one group with all that they share a list with: the others move on alone.
+    needed = met.select(F.explode(F.array("node", "pivot")).alias("node")).where("node IS NOT NULL").distinct()
+    sets = stored(sets.select("node", "shingles").join(needed, "node"), "compared-sets")
+
     short = met.where(f"n <= {SHORT_LIST}")
     other = short.select("shingle", *[F.col(x).alias(f"other_{x}") for x in ("node", "size", "rest", "component")])
     enough = f"least(rest, other_rest) * {100 + percent} >= {percent} * (size + other_size)"
     pairs = short.where("first").join(other, "shingle").where("component <> other_component AND size <= other_size").where(enough)
 
-    sets = sets.select("node", "shingles")
     long = met.where(f"n > {SHORT_LIST}").select("node", "component", "pivot").distinct()
     compared = long.join(sets.toDF("node", "a"), "node").join(sets.toDF("pivot", "b"), "pivot")
     compared = stored(_differences(compared, common, percent), "differences")
