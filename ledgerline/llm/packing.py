@@ -84,17 +84,22 @@ def pack(docs: DataFrame, length: int = 2048, spec: str | None = None, end_id: i
     placed = encoded.join(F.broadcast(spark.createDataFrame(bases, "part int, base bigint")), "part").withColumn(
         "position", F.col("base") + F.col("before")
     )
+    # A piece takes its ids along, so that a long document's ids are not copied whole for each piece.
     cut = f"""inline(transform(
         sequence(position div {length}, (position + doc_tokens - 1) div {length}),
         s -> named_struct(
             'sequence_id', s,
             'start', greatest(s * {length} - position, 0L),
-            'stop', least((s + 1) * {length} - position, doc_tokens))))"""
-    return placed.selectExpr("doc_id", "doc_tokens", "position", "ids", cut).selectExpr(
+            'stop', least((s + 1) * {length} - position, doc_tokens),
+            'ids', substring(
+                ids,
+                int(4 * greatest(s * {length} - position, 0L) + 1),
+                int(4 * (least((s + 1) * {length} - position, doc_tokens) - greatest(s * {length} - position, 0L)))))))"""
+    return placed.selectExpr("doc_id", "doc_tokens", "position", cut).selectExpr(
         "doc_id",
         "start",
         "stop - start AS length",
-        "substring(ids, int(4 * start + 1), int(4 * (stop - start))) AS ids",
+        "ids",
         "doc_tokens",
         "sequence_id",
         f"(position + start) % {length} AS offset",
