@@ -1,7 +1,7 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
 A line fails when it is mostly symbols, mostly capitals, a menu (short cells between separators
-and no sentence), many words without the end of a sentence, a known legal or site notice, one
+and no sentence), many words without the end of a sentence (but for Thai and Lao, which mark none), a known legal or site notice, one
 word said over and over, or a repeat of an earlier line of the document. A document whose failing lines hold too much of its text is
 rejected; otherwise its remaining lines are its cleaned text. Documents under a minimum of
 words or made largely of repeated phrases are rejected whatever their lines say.
@@ -30,8 +30,9 @@ UPPER[65:91] = True
 LETTER = UPPER.copy()
 LETTER[97:123] = True
 
-# What ends a sentence, and what may follow it within the last word.
-STOPS = ".!?…。！？؟।"
+# What ends a sentence (also in Urdu, Armenian, Amharic, Khmer, Burmese and Tibetan), and what may
+# follow it within the last word.
+STOPS = ".!?…。！？؟।۔։።፧។៕။།"
 CLOSING = "\"')]”’»"
 
 # Openings of notices that say nothing about a page's subject.
@@ -123,12 +124,16 @@ def _judge(rows: pa.RecordBatch, texts: ts.Texts, rules: LineRules) -> pa.Record
     whole = stops & (opening >= np.maximum.accumulate(line_start))
     whole[whole] = _sums(separator, words.starts[opening[whole]], words.ends[whole]) == 0
     menu = (separators > rules.max_separators) & (separators > rules.max_separator_share * size)
+    # Thai and Lao letters are three bytes long and begin with E0 B8 to E0 BB.
+    thai = np.zeros(len(data), bool)
+    thai[:-1] = (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    unmarked = 6 * between(thai) > size
     failed = (
         again
         | (between(symbols) > rules.max_symbol_share * size)
         | ((upper > rules.max_upper_share * letters) & (letters >= rules.min_upper_letters))
         | (menu & (_sums(whole, first_word, end_word) == 0))
-        | ((end_word - first_word > rules.max_words_without_stop) & (_sums(stops, first_word, end_word) == 0))
+        | ((end_word - first_word > rules.max_words_without_stop) & (_sums(stops, first_word, end_word) == 0) & ~unmarked)
         | (said_again > rules.max_same_word_share * (end_word - first_word))
         | _notices(data, starts, ends)
     )

@@ -27,8 +27,11 @@ from ledgerline.llm import textscan as ts
 from ledgerline.llm.components import stored
 
 KINDS = ("email", "ip", "card", "phone", "credential")
-EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(rb"[0-9]+(?:\.[0-9]+){3}")
+# An address is found from its @: a search from the left would start anew at each letter of a long word.
+MAILBOX = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(rb"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# No match can begin within a run of digits, so none is tried there.
+IP = re.compile(rb"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(rb"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(rb"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -53,6 +56,18 @@ def _luhn(digits: bytes) -> bool:
     return sum(values[::2]) % 10 == -sum(sum(divmod(2 * x, 10)) for x in values[1::2]) % 10
 
 
+def emails(word: bytes) -> Iterator[tuple[int, int]]:
+    """Leftmost non-overlapping addresses: a mailbox name, ``@`` and a domain of two parts or more."""
+    free = 0
+    for m in DOMAIN.finditer(word):
+        start = free + len(word[free : m.start()].rstrip(MAILBOX))
+        if start < m.start():
+            yield start, m.end()
+            free = m.end()
+        else:
+            free = m.start() + 1
+
+
 def _numbers(run: bytes) -> Iterator[tuple[int, int, int]]:
     for m in IP.finditer(run):
         if all(len(x.lstrip(b"0")) < 4 and int(x) <= 255 for x in m[0].split(b".")):
@@ -102,7 +117,7 @@ def _find(rows: pa.RecordBatch, texts: ts.Texts) -> pa.RecordBatch:
     ats = np.append(0, np.cumsum(data == ord("@")))
     for k in np.flatnonzero(ats[words.ends] > ats[words.starts]).tolist():
         a = int(words.starts[k])
-        found += [(0, a + m.start(), a + m.end(), 0, []) for m in EMAIL.finditer(raw[a : words.ends[k]])]
+        found += [(0, a + i, a + j, 0, []) for i, j in emails(raw[a : words.ends[k]])]
 
     starts, ends = ts.runs(NUMBERS[data], texts.bounds)
     for k in np.flatnonzero(digits[ends] - digits[starts] >= 4).tolist():

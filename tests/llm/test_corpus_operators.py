@@ -147,6 +147,14 @@ def test_lines_with_separators_or_without_sentences(table):
     assert [got[k].clean_text for k in (1, 2, 3, 4)] == [long, long, long, rows[3][1]]
 
 
+def test_sentence_marks_of_other_scripts(table):
+    # Made-up words with the full stops of Urdu, Armenian, Amharic, Khmer and Burmese; Thai has none.
+    rows = [(k, " ".join([prose(k, 59) + stop, prose(k + 50, 60) + stop])) for k, stop in enumerate("۔։።។။")]
+    rows += [(10, " ".join(chr(0xE01 + k // 9) * (k % 9 + 1) for k in range(90))), (11, prose(11, 120))]
+    got = {r.doc_id: r.kept for r in line_cleaning.clean_lines(table(rows)).collect()}
+    assert got == {0: True, 1: True, 2: True, 3: True, 4: True, 10: True, 11: False}
+
+
 def test_classifiers_learn_and_score_every_row(table):
     # "grobnik" stands for an insult; labels are of whole documents.
     rows = [(k, ". ".join([prose(k, 9), prose(-k, 5) + " grobnik" * (k % 3 == 0), prose(k + 999, 9)])) for k in range(300)]
@@ -196,6 +204,22 @@ def test_personal_data(table):
     assert got[1] == [] and got[7] == []
 
 
+def test_personal_data_equals_plain_searches():
+    email = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    ip = re.compile(rb"[0-9]+(?:\.[0-9]+){3}")
+    pick = random.Random(1)
+    for _ in range(20_000):
+        word = bytes(pick.choice(b"ab.@@.-_(") for _ in range(pick.randint(1, 18)))
+        assert list(personal_data.emails(word)) == [m.span() for m in email.finditer(word)]
+        number = bytes(pick.choice(b"12.. ") for _ in range(pick.randint(1, 20)))
+        assert [m.span() for m in personal_data.IP.finditer(number)] == [m.span() for m in ip.finditer(number)]
+
+
+def test_very_long_words_hold_no_personal_data(table):
+    rows = [(1, "1" * 1_000_000), (2, "a" * 1_000_000 + "@" + "b" * 1_000_000), (3, "1.1 " * 250_000)]
+    assert all(r.spans == [] for r in personal_data.find_personal_data(table(rows)).collect())
+
+
 def test_empty_tables(table):
     none = table([])
     assert exact_dedup.find_copies(none).count() == 0
