@@ -1,4 +1,4 @@
-"""Landing refuses repeated ids; the active-customer estimate stays within 5%."""
+"""Landing refuses repeated ids and numbers rows without ids; the active-customer estimate stays within 5%."""
 
 import datetime as dt
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.columns import month_label
 from ledgerline.plans import jobs, mart
-from ledgerline.sources.landing import DuplicateBatchError, land_batch
+from ledgerline.sources.landing import DuplicateBatchError, land_batch, land_new_rows
 
 from helpers import D, transactions
 
@@ -28,6 +28,26 @@ def test_land_batch_appends_stamps_and_refuses_repeats(spark, tmp_path):
     assert spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(target).count() == 2
 
 
+def test_rows_without_ids_are_numbered_after_the_stored_ones(spark, tmp_path):
+    now, target = dt.datetime(2026, 7, 1), str(tmp_path / "raw_customers")
+    land = lambda rows, columns: land_new_rows(
+        spark, target, spark.createDataFrame(rows, columns).repartition(5), "customer_id", schemas.RAW_CUSTOMERS, now
+    ).collect()
+    columns = "company_name string, country string, industry string, signup_date date"
+    # Made-up companies: odd spacing, missing values and equal rows all land as they are.
+    rows = [(" Acme  ", "se", None, D(2025, 1, 1))] * 3 + [(None, None, None, None)] * 2 + [(f"C{k}", "NO", "x", None) for k in range(40)]
+    first = land(rows, columns)
+    assert sorted(r.customer_id for r in first) == list(range(1, 46))
+    assert sorted(map(repr, rows)) == sorted(repr(tuple(r)[1:5]) for r in first)
+    assert all(r.source_updated_at == r.ingested_at == now for r in first)
+    earlier = dt.datetime(2026, 1, 2)
+    more = [("New", None, None, None, earlier, 7), ("Newer", None, None, None, None, 7)]
+    second = land(more, columns + ", source_updated_at timestamp_ntz, customer_id bigint")
+    assert set(first) < set(second) and sorted(r.customer_id for r in set(second) - set(first)) == [46, 47]
+    assert {r.company_name: r.source_updated_at for r in set(second) - set(first)} == {"New": earlier, "Newer": now}
+    assert len(land([], columns)) == 47
+
+
 def test_active_customer_estimate_within_five_percent(spark, sample):
     first = jobs.FirstLoad(spark, sample)
     months = first.subscription_months
