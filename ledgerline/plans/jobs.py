@@ -9,6 +9,7 @@ warehouse under a fresh folder inside the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from ledgerline.plans.audit import constraint_audit as _constraint_audit
 from ledgerline.plans.pipeline import quarantine, run_load
 from ledgerline.plans.runs import completed, in_window, new_run
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.session import new_workspace, release, tune
+from ledgerline.session import new_workspace, release, start, tune
 from ledgerline.sources.tables import RawTables, latest_landing, read_raw, read_table
 
 c = F.col
@@ -288,13 +289,18 @@ def _replay(spark: SparkSession, folder: str, label: str, with_edits: bool = Tru
     spark = tune(spark)
     last = latest_input_landing(spark, folder) if with_edits else latest_landing(read_raw(spark, folder))
     wh = Warehouse(spark, new_workspace(spark, label))
-    for step, bound in enumerate(completed_boundaries(spark, folder, last)):
+
+    def raw_at(step: int, bound) -> RawTables:
         if with_edits:
-            raw = _raw_at(spark, folder, bound, f"{wh.root}/patched/step={step}")
-        else:
-            raw = read_raw(spark, folder).landed_by(bound)
-        run_load(wh, raw, bound, reports=reports)
-        release()
+            return _raw_at(spark, folder, bound, f"{wh.root}/patched/step={step}")
+        return read_raw(spark, folder).landed_by(bound)
+
+    # The raw state of a step does not depend on earlier loads, so it is patched during them.
+    bounds = completed_boundaries(spark, folder, last)
+    with ThreadPoolExecutor(1) as ahead:
+        states = [start(spark, ahead, raw_at, step, bound) for step, bound in enumerate(bounds)]
+        for state, bound in zip(states, bounds):
+            run_load(wh, state.result(), bound, reports=reports)
     return wh
 
 

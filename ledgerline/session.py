@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Executor, Future
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings that keep large runs healthy: adaptive execution re-plans
@@ -51,16 +54,23 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/ledgerline-{label}-{uuid.uuid4().hex[:12]}"
 
 
-_held: list[DataFrame] = []
+_held = threading.local()
 
 
 def hold(frame: DataFrame) -> DataFrame:
-    """Persist a frame that a load reads several times, until :func:`release`."""
-    _held.append(frame.persist(StorageLevel.MEMORY_AND_DISK))
-    return _held[-1]
+    """Persist a frame that a load reads several times, until its thread calls :func:`release`."""
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    _held.frames = [*getattr(_held, "frames", []), frame]
+    return frame
 
 
 def release() -> None:
-    """Unpersist the frames held so far; tables that the caller cached stay cached."""
-    while _held:
-        _held.pop().unpersist()
+    """Unpersist the frames this thread has held so far; tables that the caller cached stay cached."""
+    for frame in getattr(_held, "frames", []):
+        frame.unpersist()
+    _held.frames = []
+
+
+def start(spark: SparkSession, pool: Executor, work: Callable, *args) -> Future:
+    """Run ``work(*args)`` in a thread of ``pool``, with this thread's Spark properties and tags."""
+    return pool.submit(inheritable_thread_target(spark)(work), *args)
