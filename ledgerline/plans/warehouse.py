@@ -60,8 +60,11 @@ class Warehouse:
         )
         events.append(full)
 
-    def begin(self, now, stream_batch_id: int | None = None) -> dict:
-        """Record a RUNNING run with its window before any load; return it."""
+    def begin(self, now, stream_batch: tuple[int, int] | None = None) -> dict:
+        """Record a RUNNING run with its window before any load; return it.
+
+        ``stream_batch`` is the micro-batch and landed batch that a streamed run loads.
+        """
         latest = self._latest().values()
         done = [e["watermark_upper_bound"] for e in latest if e["status"] == "COMPLETED"]
         row = {
@@ -72,7 +75,8 @@ class Warehouse:
             "batch_effective_date": now.date(),
             "watermark_lower_bound": max(done) if done else EPOCH,
             "watermark_upper_bound": now,
-            "stream_batch_id": stream_batch_id,
+            "stream_batch_id": stream_batch and stream_batch[0],
+            "landed": stream_batch and stream_batch[1],
         }
         self._append_event(row)
         return row
@@ -85,9 +89,10 @@ class Warehouse:
         done = [e["run_id"] for e in self._latest().values() if e["status"] == "COMPLETED"]
         return max(done) if done else None
 
-    def completed_stream_batches(self) -> set[int]:
+    def completed_stream_batches(self) -> set[tuple[int, int]]:
+        """The micro-batch and landed batch of every completed streamed run."""
         return {
-            e["stream_batch_id"]
+            (e["stream_batch_id"], e["landed"])
             for e in self._latest().values()
             if e["status"] == "COMPLETED" and e["stream_batch_id"] is not None
         }

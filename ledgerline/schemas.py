@@ -89,7 +89,7 @@ ETL_RUNS = _schema(
 RUN_EVENTS = _schema(
     "run_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, status STRING, "
     "batch_effective_date DATE, watermark_lower_bound TIMESTAMP_NTZ, "
-    "watermark_upper_bound TIMESTAMP_NTZ, event_seq BIGINT, stream_batch_id BIGINT"
+    "watermark_upper_bound TIMESTAMP_NTZ, event_seq BIGINT, stream_batch_id BIGINT, landed BIGINT"
 )
 
 ISSUES = _schema(
