@@ -21,7 +21,7 @@ from ledgerline.operators.conformance import conforming
 from ledgerline.operators.edits import apply_edits, edits_landed_by
 from ledgerline.operators.keys import assign_surrogates
 from ledgerline.operators.quality import merge_into_log, union_all
-from ledgerline.plans import clean, mart, rules, star
+from ledgerline.plans import clean, mart, reports, rules, star
 from ledgerline.plans.audit import constraint_audit as _constraint_audit
 from ledgerline.plans.pipeline import quarantine, run_load
 from ledgerline.plans.runs import completed, in_window, new_run
@@ -330,8 +330,36 @@ def dq_fact_transaction_missing(spark: SparkSession, folder: str) -> DataFrame:
     return rules.fact_transaction_missing(wh.published("clean_transactions"), wh.published("fact_transaction"))
 
 
+def mart_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales figures that the last replayed load changed, each with its change, for readers
+    of earlier monthly reports."""
+    wh = _replay(spark, folder, "replay-restated")
+    before, after = [None, None, *wh.published_runs()][-2:]
+    return reports.restatements(wh.read("dm_sales_performance", before), wh.read("dm_sales_performance", after))
+
+
+def payment_rollup_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """After the replayed loads: subscription facts whose payment figures are stale."""
+    wh = _replay(spark, folder, "replay-drift", reports=False)
+    return reports.payment_rollup_drift(
+        wh.published("clean_subscriptions"), wh.published("clean_transactions"), wh.published("fact_subscription")
+    )
+
+
 def customer_history_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer versions after replaying every boundary with the customer edit feed.
+    """Customer versions after replaying every boundary with the customer edit feed."""
+    dim, _ = _customer_history(spark, folder)
+    return dim.select([f.name for f in schemas.DIM_CUSTOMER.fields][:10])
+
+
+def customer_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer of the replayed history: late first versions, and days that no version or
+    more than one covers."""
+    return reports.customer_version_gaps(*_customer_history(spark, folder))
+
+
+def _customer_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The customer dimension and clean customers after replaying every boundary with the edit feed.
 
     At each boundary the clean customers merge their window and the type 2 rules
     close and open versions; a step that would close a version before it opens is
@@ -363,7 +391,7 @@ def customer_history_replay(spark: SparkSession, folder: str) -> DataFrame:
         if broken:
             continue
         cust, dim, lower = next_cust, next_dim, bound
-    return dim.select([f.name for f in schemas.DIM_CUSTOMER.fields][:10])
+    return dim, cust
 
 
 def landed_table(folder: str, name: str) -> str:

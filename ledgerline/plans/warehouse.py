@@ -85,9 +85,12 @@ class Warehouse:
         """Mark ``run`` COMPLETED, which publishes its tables."""
         self._append_event({**run, "status": "COMPLETED", "ended_at": ended_at})
 
+    def published_runs(self) -> list[int]:
+        """Every run that published its tables, oldest first."""
+        return sorted(e["run_id"] for e in self._latest().values() if e["status"] == "COMPLETED")
+
     def published_run(self) -> int | None:
-        done = [e["run_id"] for e in self._latest().values() if e["status"] == "COMPLETED"]
-        return max(done) if done else None
+        return max(self.published_runs(), default=None)
 
     def completed_stream_batches(self) -> set[tuple[int, int]]:
         """The micro-batch and landed batch of every completed streamed run."""
