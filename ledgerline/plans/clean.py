@@ -9,6 +9,7 @@ its source case and spaces.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,13 +27,25 @@ def _all_present(cols):
     return reduce(lambda a, b: a & b, [c(x).isNotNull() for x in cols])
 
 
-def valid_customers(raw_customers: DataFrame) -> DataFrame:
-    """Customers with all four attributes and a signup date in range, one per natural key."""
+# What counts as a change of a clean customer: name and country only beyond letter case.
+CUSTOMER_CHANGES = [
+    lambda g: F.upper(g("company_name")),
+    lambda g: F.upper(g("country")),
+    lambda g: g("industry"),
+    lambda g: g("signup_date"),
+    lambda g: g("source_updated_at"),
+]
+
+
+def valid_customers(raw_customers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Customers with all four attributes and a signup date in range, one per natural key
+    (and value of the columns ``per``)."""
     valid = raw_customers.where(
         _all_present(["company_name", "country", "industry", "signup_date"]) & in_range("signup_date")
     )
-    kept = keep_lowest(rules.customer_key_columns(valid), rules.CUSTOMER_KEY, "customer_id")
+    kept = keep_lowest(rules.customer_key_columns(valid), [*rules.CUSTOMER_KEY, *per], "customer_id")
     return kept.select(
+        *per,
         c("customer_id").alias("source_customer_id"),
         "company_name",
         "country",
@@ -43,20 +56,14 @@ def valid_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def load_customers(prior: DataFrame, raw_window: DataFrame, now) -> DataFrame:
-    """Next clean_customers. Name and country changes count only beyond letter case."""
+    """Next clean_customers."""
     return upsert_changed(
         prior,
         valid_customers(raw_window),
         key="source_customer_id",
         columns=["company_name", "country", "industry", "signup_date", "source_updated_at"],
         now=now,
-        compare=[
-            lambda g: F.upper(g("company_name")),
-            lambda g: F.upper(g("country")),
-            lambda g: g("industry"),
-            lambda g: g("signup_date"),
-            lambda g: g("source_updated_at"),
-        ],
+        compare=CUSTOMER_CHANGES,
         surrogate="customer_id",
     )
 

@@ -6,6 +6,7 @@ All read the whole clean layer on every run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,28 +65,26 @@ def load_dim_plan(prior: DataFrame, clean_plans: DataFrame, now) -> DataFrame:
     )
 
 
+# What opens a new customer version: a change of letter case or of the signup date does not.
+TRACKED = [lambda g: F.upper(g("company_name")), lambda g: F.upper(g("country")), lambda g: g("industry")]
+
+
 def customer_version_changes(prior: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """Each clean customer with its current version (if any) and whether it changed.
 
-    Tracked attributes are the upper-cased name and country and the industry; a
-    letter-case-only or signup-only change opens no version.
+    Only changes of the :data:`TRACKED` attributes count.
     """
     current = prior.where(c("is_current")).select(
         "source_customer_id",
         c("customer_id").alias("_cur_id"),
-        c("company_name").alias("_cur_name"),
-        c("country").alias("_cur_country"),
-        c("industry").alias("_cur_industry"),
+        *[c(x).alias(f"_cur_{x}") for x in ("company_name", "country", "industry")],
     )
     known = prior.groupBy("source_customer_id").agg(F.lit(True).alias("_has_version"))
     cmp = clean_customers.join(current, on="source_customer_id", how="left").join(
         known, on="source_customer_id", how="left"
     )
-    changed = c("_cur_id").isNotNull() & (
-        differs(F.upper("company_name"), F.upper("_cur_name"))
-        | differs(F.upper("country"), F.upper("_cur_country"))
-        | differs("industry", "_cur_industry")
-    )
+    other = reduce(lambda a, b: a | b, [differs(f(c), f(lambda x: c(f"_cur_{x}"))) for f in TRACKED])
+    changed = c("_cur_id").isNotNull() & other
     return cmp.withColumn("_changed", changed)
 
 
