@@ -54,13 +54,12 @@ def row_conforms(spec: TableSpec) -> Column:
 
 
 def repeated_ids(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Ids that occur more than once (only the id column is shuffled)."""
+    """Ids that occur more than once, with their ``_copies`` (only the id column is shuffled)."""
     return (
         df.where(F.col(spec.id_col).isNotNull())
         .groupBy(spec.id_col)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
-        .select(spec.id_col)
     )
 
 
@@ -72,7 +71,11 @@ def violations(df: DataFrame, spec: TableSpec) -> DataFrame:
         F.col(spec.id_col).cast("bigint").alias("record_id"),
         F.explode(fired).alias("_v"),
     ).select("table_name", "record_id", "_v.violation", "_v.column_name")
-    copies = df.join(repeated_ids(df, spec), on=spec.id_col, how="left_semi").select(
+    # One row per copy, in two steps, as an id may have very many copies.
+    last = F.col("_copies") - 1
+    copies = repeated_ids(df, spec).withColumn("_thousand", F.explode(F.sequence(F.lit(0), F.floor(last / 1000))))
+    copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(F.lit(999), last - 1000 * F.col("_thousand")))))
+    copies = copies.select(
         F.lit(spec.qualified).alias("table_name"),
         F.col(spec.id_col).cast("bigint").alias("record_id"),
         F.lit("DUPLICATE_KEY").alias("violation"),
@@ -89,7 +92,7 @@ def conforming(df: DataFrame, spec: TableSpec, duplicate_ids: DataFrame | None =
     broadcasts it only if it is actually small.
     """
     if duplicate_ids is None:
-        duplicate_ids = repeated_ids(df, spec)
+        duplicate_ids = repeated_ids(df, spec).select(spec.id_col)
     return df.where(row_conforms(spec)).join(duplicate_ids, on=spec.id_col, how="left_anti")
 
 
