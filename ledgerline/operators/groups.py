@@ -51,9 +51,13 @@ def large_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int) -> Da
 
 
 def _joined_in_parts(child: DataFrame, parent: DataFrame, keys: list[str], how: str, large: DataFrame) -> DataFrame:
+    any_large = not large.isEmpty()
+    if how == "inner" and not any_large:
+        # Rows stay grouped by the key, so that later steps that group by it need not move them again.
+        return child.join(parent, on=keys, how="inner")
     row = F.xxhash64(*child.columns)
     part, parts = F.lit(0).cast("bigint"), F.array(F.lit(0).cast("bigint"))
-    if not large.isEmpty():
+    if any_large:
         child = child.join(F.broadcast(large), on=keys, how="left")
         parent = parent.join(F.broadcast(large), on=keys, how="left")
         part = F.pmod(row, F.coalesce("parts", F.lit(1)))

@@ -52,14 +52,20 @@ def upsert_changed(
     """
     keys = [key] if isinstance(key, str) else list(key)
     out_cols = target.columns
-    # The incoming rows are read twice (matched and new keys); keep them after the first
-    # pass instead of re-deriving them. Callers clear the cache once the result is written.
-    incoming = hold(incoming)
     now_lit = F.lit(now).cast("timestamp_ntz")
+    if surrogate is None:
+        # Nothing has to be known about the new rows first, so one join finds them as well.
+        stored = target.withColumn("_stored", F.lit(True))
+        how, inserted = "full", [*columns, *insert_columns]
+    else:
+        # The incoming rows are read twice (matched and new keys); keep them after the first
+        # pass instead of re-deriving them. Callers clear the cache once the result is written.
+        incoming = hold(incoming)
+        stored, how, inserted = target, "left", columns
     renamed = incoming.select(
-        *keys, *[F.col(c).alias(NEW + c) for c in columns], F.lit(True).alias("_incoming")
+        *keys, *[F.col(c).alias(NEW + c) for c in dict.fromkeys(inserted)], F.lit(True).alias("_incoming")
     )
-    merged = target.join(renamed, on=keys, how="left")
+    merged = stored.join(renamed, on=keys, how=how)
     if compare:
         changed = reduce(
             lambda a, b: a | b,
@@ -67,16 +73,23 @@ def upsert_changed(
         )
     else:
         changed = F.lit(True)
-    take_new = F.col("_incoming").isNotNull() & changed
+    new = F.col("_stored").isNull() if surrogate is None else F.lit(False)
+    take_new = new | (F.col("_incoming").isNotNull() & changed)
     projected = []
     for c in out_cols:
         if c in columns:
             projected.append(F.when(take_new, F.col(NEW + c)).otherwise(F.col(c)).alias(c))
         elif audit and c == "updated_at":
             projected.append(F.when(take_new, now_lit).otherwise(F.col(c)).alias(c))
+        elif surrogate is None and audit and c == "created_at":
+            projected.append(F.when(new, now_lit).otherwise(F.col(c)).alias(c))
+        elif surrogate is None and c in insert_columns:
+            projected.append(F.when(new, F.col(NEW + c)).otherwise(F.col(c)).alias(c))
         else:
             projected.append(F.col(c))
     existing = merged.select(projected)
+    if surrogate is None:
+        return existing
 
     fresh = incoming.join(target.select(*keys), on=keys, how="left_anti")
     extra = []
@@ -84,8 +97,7 @@ def upsert_changed(
         extra = [now_lit.alias("created_at"), now_lit.alias("updated_at")]
     plain = [c for c in dict.fromkeys([*keys, *columns, *insert_columns])]
     fresh = fresh.select(*plain, *extra)
-    if surrogate is not None:
-        fresh = assign_surrogates(fresh, list(surrogate_order or keys), surrogate, issued=target)
+    fresh = assign_surrogates(fresh, list(surrogate_order or keys), surrogate, issued=target)
     for c in out_cols:
         if c not in fresh.columns:
             fresh = fresh.withColumn(c, F.lit(None).cast(target.schema[c].dataType))

@@ -42,7 +42,7 @@ class Rule:
 def issues_from(frame: DataFrame, id_col: str, table_name: str, rules: Sequence[Rule]) -> DataFrame:
     """Issues of ``rules`` over ``frame``: one row per record and log key."""
     if not rules:
-        return frame.sparkSession.createDataFrame([], schemas.ISSUES)
+        return schemas.empty(frame.sparkSession, schemas.ISSUES)
     groups: dict[tuple[str, str], list[Rule]] = {}
     for r in rules:
         groups.setdefault((r.issue_type, r.detail_key), []).append(r)

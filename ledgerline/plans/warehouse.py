@@ -115,7 +115,7 @@ class Warehouse:
         """The version of ``table`` written by ``run_id`` (empty when ``run_id`` is None)."""
         schema = schemas.WAREHOUSE[table]
         if run_id is None:
-            return self.spark.createDataFrame([], schema)
+            return schemas.empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(table, run_id))
 
     def published(self, table: str) -> DataFrame:

@@ -186,6 +186,11 @@ WAREHOUSE = {
 }
 
 
+def empty(spark, schema: StructType):
+    """A table without rows. Spark knows from the filter that it is empty, so joins with it move nothing."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def conform(df, schema: StructType):
     """Select and cast ``df`` to ``schema``'s columns, in its order (unchanged when it
     already has exactly those columns and types)."""
