@@ -9,7 +9,7 @@ from ledgerline import schemas
 from ledgerline.operators.conformance import violations
 from ledgerline.operators.groups import keep_lowest, lookup_join
 from ledgerline.operators.merge import upsert_changed
-from ledgerline.plans import rules
+from ledgerline.plans import mart, rules
 
 from helpers import D, transactions
 
@@ -58,3 +58,22 @@ def test_every_copy_of_a_repeated_id_is_a_violation(spark):
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("tx_id") == 1, 2345).otherwise(1)))).drop("copy")
     found = violations(rows, rules.RAW_SPECS["raw_transactions"]).groupBy("record_id", "violation", "column_name").count()
     assert [tuple(r) for r in found.collect()] == [(1, "DUPLICATE_KEY", "tx_id", 2345)]
+
+
+def test_expanded_months_are_counted_before_they_move(spark, plan_of):
+    spans = spark.createDataFrame(
+        [(1, 1, D(2025, 1, 1), D(2025, 3, 1), "Starter", "SE", 10, D(2025, 1, 5), None),
+         (2, 2, D(2025, 2, 1), D(2025, 2, 1), "Starter", "SE", 20, D(2025, 2, 5), D(2025, 2, 9))],
+        "sub_id int, customer_id int, first_month date, last_month date, plan_category string, country string, "
+        "amount int, start_date date, end_date date",
+    )
+    paid = spark.createDataFrame(
+        [(1, D(2025, 2, 1), 3), (1, D(2025, 4, 1), 100), (2, D(2025, 2, 1), 4)], "sub_id int, payment_month date, monthly_payments int"
+    )
+    found = mart.sales_performance(spans, paid)
+    assert "calendar_month" not in "".join(
+        line for line in plan_of(found).splitlines() if "Exchange" in line and "sub_id" in line
+    )
+    assert sorted((r[0], *map(int, r[3:])) for r in found.collect()) == [
+        ("2025-01", 1, 1, 0, 10, 0), ("2025-02", 2, 1, 1, 30, 7), ("2025-03", 1, 0, 0, 10, 0),
+    ]
