@@ -4,9 +4,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from ledgerline.llm import near_dedup
+from ledgerline.llm import near_dedup, similar_sets
 from ledgerline.llm.shingle_join import boundary, join_similar, overlaps
 
 
@@ -65,6 +66,17 @@ def test_near_copies_find_the_same_groups(table):
     assert sorted([tuple(r)[:3] for r in got], key=str) == plain_groups(rows, 3, 85)
 
 
+def test_sets_unlike_their_pivot_are_entered_under_few_differences(spark):
+    """A set of 100 shingles and one with 85 of them and no others are similar, so 16 entries make sure that they meet."""
+    common = np.zeros(1 << similar_sets.COUNTED_BITS, np.int64)
+    pairs = spark.createDataFrame(
+        [(1, 1, 2, 1, list(range(1, 101)), list(range(1001, 1101))), (3, 3, 2, 11, list(range(1, 101)), list(range(1001, 1101)))],
+        "node bigint, component bigint, pivot bigint, since bigint, a array<bigint>, b array<bigint>",
+    )
+    entered = similar_sets._differences(pairs, common, 85).groupBy("node").count().collect()
+    assert dict(map(tuple, entered)) == {1: 16, 3: 6}
+
+
 def test_the_boundary_follows_from_the_cost(spark):
     assert overlaps(10, 85) == [9, 10]
     assert boundary(85) < boundary(95)
