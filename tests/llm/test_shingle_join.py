@@ -5,9 +5,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerline.llm import near_dedup, similar_sets
+from ledgerline.llm import near_dedup, similar_sets, textscan
 from ledgerline.llm.shingle_join import boundary, join_similar, overlaps
 
 
@@ -77,6 +78,17 @@ def test_sets_unlike_their_pivot_are_entered_under_few_differences(spark):
     assert dict(map(tuple, entered)) == {1: 16, 3: 6}
 
 
+def test_texts_stand_for_sets_until_they_are_compared(spark, table):
+    """The text whose set is asked for is kept as it is, not another one under the same doc_id."""
+    made = similar_sets.shingles_of(textscan.texts_of(pa.array(["one two three four"])), 2)
+    node = int(similar_sets.node_names(*made)[0])
+    nodes = spark.createDataFrame([(node, 1)], "node bigint, least bigint")
+    kept = similar_sets.read_sets(table([(1, "one two three four"), (1, "another text")]), nodes, 2)
+    assert [tuple(x) for x in kept.collect()] == [(node, "one two three four")]
+    sets = similar_sets.with_shingles(kept, ["text"], 2).collect()
+    assert sorted(sets[0].text) == sorted(made[0].view(np.int64).tolist())
+
+
 def test_the_boundary_follows_from_the_cost(spark):
     assert overlaps(10, 85) == [9, 10]
     assert boundary(85) < boundary(95)
