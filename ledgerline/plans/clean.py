@@ -37,12 +37,16 @@ CUSTOMER_CHANGES = [
 ]
 
 
-def valid_customers(raw_customers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Customers with all four attributes and a signup date in range, one per natural key
-    (and value of the columns ``per``)."""
-    valid = raw_customers.where(
+def sound_customers(raw_customers: DataFrame) -> DataFrame:
+    """Customers with all four attributes and a signup date in range."""
+    return raw_customers.where(
         _all_present(["company_name", "country", "industry", "signup_date"]) & in_range("signup_date")
     )
+
+
+def valid_customers(raw_customers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Sound customers, one per natural key (and value of the columns ``per``)."""
+    valid = sound_customers(raw_customers)
     kept = keep_lowest(rules.customer_key_columns(valid), [*rules.CUSTOMER_KEY, *per], "customer_id")
     return kept.select(
         *per,

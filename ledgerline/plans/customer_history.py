@@ -7,12 +7,13 @@ and each row is compared with the one before. The result is that of one load per
 
 * Rows of one window with the same natural key keep the lowest id.
 * A load that would close a version before it opens fails as a whole and changes nothing; the next
-  one covers its window again. That is the history without the failed boundary.
+  one covers its window again. That is the history without the failed boundaries. Loads that fail
+  in a row are found together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.columns import EPOCH, OPEN_END, differs
-from ledgerline.operators.conformance import row_conforms
+from ledgerline.operators.conformance import TableSpec, repeated_ids, row_conforms
 from ledgerline.operators.edits import apply_edits
 from ledgerline.operators.keys import assign_surrogates
 from ledgerline.plans import clean, rules, star
@@ -33,36 +34,56 @@ def _loads() -> WindowSpec:
     return Window.partitionBy("source_customer_id").orderBy("bound")
 
 
-def _first_bound(time: str, bounds: Sequence) -> Column:
-    """The first of ``bounds`` that is not before ``time``; NULL after the last."""
-    return F.array_min(F.filter(F.array(*[F.lit(b).cast("timestamp_ntz") for b in bounds]), lambda b: b >= c(time)))
-
-
-def customer_states(raw: DataFrame, edits: DataFrame, columns: Sequence[str], bounds: Sequence) -> DataFrame:
-    """Conforming raw customers at each ``bound`` by which they had landed or were edited anew."""
-    copy = F.row_number().over(Window.partitionBy("customer_id").orderBy("ingested_at"))
-    landed = raw.where(c("customer_id").isNotNull()).withColumn("_landed", _first_bound("ingested_at", bounds))
-    landed = landed.where(c("_landed").isNotNull())
-    # Once an id has landed again, none of its rows conforms.
-    again = landed.select("customer_id", c("_landed").alias("_again"), copy.alias("_copy"), "ingested_at")
-    again = again.where(c("_copy") == 2).select("customer_id", "_again")
-    edited = edits.groupBy("customer_id").agg(F.collect_set(_first_bound("edited_at", bounds)).alias("_edited"))
-    changed = F.array_distinct(
-        F.transform(
-            F.concat(F.array("_landed"), F.coalesce("_edited", F.array().cast("array<timestamp_ntz>"))),
-            lambda b: F.greatest(b, c("_landed")),
-        )
+def loads_of(times: DataFrame, bounds: Sequence) -> DataFrame:
+    """Each ``key`` of ``times`` (``key``, ``time``) with the first of ``bounds`` not before each of its times."""
+    windows = times.sparkSession.createDataFrame(
+        [*zip([EPOCH, *bounds[:-1]], bounds)], "lower TIMESTAMP_NTZ, bound TIMESTAMP_NTZ"
     )
-    rows = (
-        landed.join(again, on="customer_id", how="left")
-        .join(edited, on="customer_id", how="left")
-        .select(*raw.columns, "_again", F.explode(changed).alias("bound"))
-        .where(c("_again").isNull() | (c("bound") < c("_again")))
+    # A day has few loads, so joining by the day leaves few windows to compare a time with.
+    days = windows.withColumn("day", F.explode(F.sequence(F.to_date("lower"), F.to_date("bound"))))
+    hits = times.withColumn("day", F.to_date("time")).join(F.broadcast(days), on="day")
+    return hits.where((c("time") > c("lower")) & (c("time") <= c("bound"))).select("key", "bound").distinct()
+
+
+def landed_once(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The first row of every id, and when the id landed again (``_again``): from then on no row of it conforms."""
+    landed = raw.where(c("ingested_at").isNotNull())
+    copy = F.row_number().over(Window.partitionBy(spec.id_col).orderBy("ingested_at"))
+    copies = landed.select(spec.id_col, "ingested_at").join(repeated_ids(landed, spec), on=spec.id_col)
+    again = copies.withColumn("_copy", copy).where(c("_copy") == 2).select(spec.id_col, c("ingested_at").alias("_again"))
+    rows = landed.join(again, on=spec.id_col, how="left")
+    return rows.where(c("_again").isNull() | (c("ingested_at") < c("_again")))
+
+
+def raw_states(raw: DataFrame, edits: DataFrame, spec: TableSpec, columns: Sequence[str], bounds: Sequence) -> DataFrame:
+    """Each raw row as it stood from one of ``bounds`` on (``bound``) until it landed or was edited
+    anew (``until``), and whether it conforms."""
+    key = spec.id_col
+    times = raw.select(c(key).alias("key"), c("ingested_at").alias("time")).unionByName(
+        edits.select(c(key).alias("key"), c("edited_at").alias("time"))
+    )
+    rows = landed_once(raw, spec).join(loads_of(times, bounds).withColumnRenamed("key", key), on=key)
+    rows = rows.where(c("ingested_at") <= c("bound"))
+    by_then = edits.join(rows.select(key, "bound"), on=key).where(c("edited_at") <= c("bound"))
+    once = c("_again").isNull() | (c("bound") < c("_again"))
+    return (
+        apply_edits(rows, by_then, [key, "bound"], columns)
+        .withColumn("until", F.lead("bound").over(Window.partitionBy(key).orderBy("bound")))
+        .withColumn("conforms", once & row_conforms(spec))
         .drop("_again")
     )
-    by_then = edits.join(rows.select("customer_id", "bound"), on="customer_id").where(c("edited_at") <= c("bound"))
-    states = apply_edits(rows, by_then, ["customer_id", "bound"], columns)
-    return states.where(row_conforms(rules.RAW_SPECS["raw_customers"]) & (c("ingested_at") > F.lit(EPOCH)))
+
+
+def taken(states: DataFrame, bounds: Sequence, kept: Collection) -> DataFrame:
+    """The conforming ``states`` that the loads at the ``kept`` ones of ``bounds`` find in their windows."""
+    loads, load = [], None
+    for bound in reversed(bounds):
+        load = bound if bound in kept else load
+        loads.append((bound, load))
+    loads = states.sparkSession.createDataFrame(loads, "bound TIMESTAMP_NTZ, load TIMESTAMP_NTZ")
+    rows = states.join(F.broadcast(loads), on="bound").where(c("conforms") & c("load").isNotNull())
+    rows = rows.where(c("until").isNull() | (c("until") > c("load")))
+    return rows.drop("bound", "until", "conforms").withColumnRenamed("load", "bound")
 
 
 def _changes(rows: DataFrame, compare: Sequence[Column]) -> DataFrame:
@@ -98,6 +119,29 @@ def failed_bound(versions: DataFrame):
     return versions.where(c("valid_from") > c("valid_to")).agg(F.min("closed")).first()[0]
 
 
+def failed_retries(states: DataFrame, versions: DataFrame, last, bounds: Sequence) -> set:
+    """Those of ``bounds`` whose load would close a version before it opens if ``last`` was the latest load.
+
+    A customer that makes a load fail does so again until it is edited anew, or until a customer with
+    the same natural key and a lower id joins the window.
+    """
+    current = versions.where((c("bound") <= F.lit(last)) & (c("closed").isNull() | (c("closed") > F.lit(last))))
+    current = current.select(
+        c("source_customer_id").alias("customer_id"), "valid_from", F.struct(*[f(c) for f in star.TRACKED]).alias("_current")
+    )
+    window = rules.customer_key_columns(clean.sound_customers(states.where(c("conforms") & (c("bound") > F.lit(last)))))
+    early = window.join(current, on="customer_id").where(
+        differs(F.struct(*[f(c) for f in star.TRACKED]), "_current") & (F.to_date("source_updated_at") <= c("valid_from"))
+    )
+    loads = states.sparkSession.createDataFrame([(b,) for b in bounds], "load TIMESTAMP_NTZ")
+    stands = (c("load") >= c("bound")) & (c("until").isNull() | (c("load") < c("until")))
+    tried = early.join(F.broadcast(loads), on=stands).select("load", "customer_id", *rules.CUSTOMER_KEY)
+    lower = window.select(*rules.CUSTOMER_KEY, c("customer_id").alias("_lower"), "bound", "until")
+    beaten = tried.join(lower, on=rules.CUSTOMER_KEY).where(stands & (c("_lower") < c("customer_id")))
+    failing = tried.join(beaten.select("load", "customer_id"), on=["load", "customer_id"], how="left_anti")
+    return {row[0] for row in failing.select("load").distinct().collect()}
+
+
 def dimension(versions: DataFrame) -> DataFrame:
     """The customer dimension, its surrogates in the order of the loads and then of the source ids."""
     rows = versions.select(
