@@ -33,7 +33,8 @@ def keep_lowest(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
 
     Rows with a NULL key part are dropped (callers filter them earlier anyway). The
     minimum of ``struct(order_col, other columns)`` is the lowest-id row itself, so
-    a hot key reduces map-side to one candidate per task.
+    a hot key reduces map-side to one candidate per task. All columns of ``df`` move between
+    tasks, so callers select those they need first.
     """
     others = [c for c in df.columns if c not in keys and c != order_col]
     lowest = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_lowest")

@@ -118,6 +118,8 @@ def valid_subscriptions(raw_window: DataFrame, clean_customers: DataFrame, clean
         & c("amount").isNotNull()
         & (c("amount") > 0)
         & (c("_signup_date") <= c("start_date"))
+    ).select(
+        "sub_id", *rules.SUBSCRIPTION_KEY, "_clean_customer_id", "_clean_plan_id", "end_date", "amount", "source_updated_at"
     )
     kept = keep_lowest(valid, rules.SUBSCRIPTION_KEY, "sub_id")
     return kept.select(
@@ -163,7 +165,7 @@ def valid_transactions(raw_window: DataFrame, clean_subs: DataFrame) -> DataFram
         & in_range("tx_date")
         & (c("tx_date") >= c("_start"))
         & (c("_end").isNull() | (c("tx_date") <= c("_end")))
-    )
+    ).select("tx_id", *rules.TRANSACTION_KEY, "_clean_sub_id", "amount")
     kept = keep_lowest(valid, rules.TRANSACTION_KEY, "tx_id")
     return kept.select(
         c("tx_id").alias("source_tx_id"),

@@ -27,6 +27,16 @@ def test_clean_payment_filter_reaches_the_join_without_windows(spark, sample):
     assert "NestedLoopJoin" not in plan
 
 
+def test_clean_loads_move_only_the_columns_they_store(spark, sample):
+    raw = read_raw(spark, sample)
+    subs = raw.subscriptions.selectExpr("sub_id", "sub_id AS source_sub_id", "start_date", "end_date")
+    customers = raw.customers.selectExpr("customer_id", "customer_id AS source_customer_id", "signup_date")
+    plans = raw.plans.selectExpr("plan_id", "plan_id AS source_plan_id")
+    # The landing time picks the window's rows and has no part in what is stored.
+    assert "ingested_at" not in _plan(clean.valid_transactions(raw.transactions, subs))
+    assert "ingested_at" not in _plan(clean.valid_subscriptions(raw.subscriptions, customers, plans))
+
+
 def test_mart_crosses_only_the_one_row_cap(spark, sample):
     from ledgerline import schemas
 
