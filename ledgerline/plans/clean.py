@@ -75,17 +75,21 @@ def load_customers(prior: DataFrame, raw_window: DataFrame, now) -> DataFrame:
 PLAN_ATTRIBUTES = ["plan_name", "plan_type", "billing_cycle_months", "category", "base_price"]
 
 
-def valid_plans(raw_plans: DataFrame) -> DataFrame:
-    """Plans with every attribute present and allowed, one per (upper name, type)."""
-    valid = raw_plans.where(
+def sound_plans(raw_plans: DataFrame) -> DataFrame:
+    """Plans with every attribute present and allowed."""
+    return raw_plans.where(
         _all_present(PLAN_ATTRIBUTES)
         & c("plan_type").isin(rules.PLAN_TYPES)
         & c("category").isin(rules.PLAN_CATEGORIES)
         & (c("base_price") > 0)
         & (c("billing_cycle_months") > 0)
     )
-    kept = keep_lowest(rules.plan_key_columns(valid), rules.PLAN_KEY, "plan_id")
-    return kept.select(c("plan_id").alias("source_plan_id"), *PLAN_ATTRIBUTES, "source_updated_at")
+
+
+def valid_plans(raw_plans: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Sound plans, one per (upper name, type) and value of the columns ``per``."""
+    kept = keep_lowest(rules.plan_key_columns(sound_plans(raw_plans)), [*rules.PLAN_KEY, *per], "plan_id")
+    return kept.select(*per, c("plan_id").alias("source_plan_id"), *PLAN_ATTRIBUTES, "source_updated_at")
 
 
 def load_plans(prior: DataFrame, raw_plans: DataFrame, now) -> DataFrame:
@@ -110,7 +114,12 @@ def valid_subscriptions(raw_window: DataFrame, clean_customers: DataFrame, clean
         c("signup_date").alias("_signup_date"),
     )
     plans = clean_plans.select(c("source_plan_id").alias("plan_id"), c("plan_id").alias("_clean_plan_id"))
-    joined = lookup_join(raw_window, customers, "customer_id").join(plans, on="plan_id", how="inner")
+    return sound_subscriptions(lookup_join(raw_window, customers, "customer_id").join(plans, on="plan_id", how="inner"))
+
+
+def sound_subscriptions(joined: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Subscriptions, ``joined`` to their clean customer and plan, with sound dates and amount: one per natural
+    key (and value of the columns ``per``)."""
     valid = joined.where(
         c("start_date").isNotNull()
         & in_range("start_date")
@@ -119,10 +128,18 @@ def valid_subscriptions(raw_window: DataFrame, clean_customers: DataFrame, clean
         & (c("amount") > 0)
         & (c("_signup_date") <= c("start_date"))
     ).select(
-        "sub_id", *rules.SUBSCRIPTION_KEY, "_clean_customer_id", "_clean_plan_id", "end_date", "amount", "source_updated_at"
+        *per,
+        "sub_id",
+        *rules.SUBSCRIPTION_KEY,
+        "_clean_customer_id",
+        "_clean_plan_id",
+        "end_date",
+        "amount",
+        "source_updated_at",
     )
-    kept = keep_lowest(valid, rules.SUBSCRIPTION_KEY, "sub_id")
+    kept = keep_lowest(valid, [*rules.SUBSCRIPTION_KEY, *per], "sub_id")
     return kept.select(
+        *per,
         c("sub_id").alias("source_sub_id"),
         c("_clean_customer_id").alias("customer_id"),
         c("_clean_plan_id").alias("plan_id"),
@@ -156,7 +173,12 @@ def valid_transactions(raw_window: DataFrame, clean_subs: DataFrame) -> DataFram
         c("start_date").alias("_start"),
         c("end_date").alias("_end"),
     )
-    joined = lookup_join(raw_window, subs, "sub_id")
+    return sound_transactions(lookup_join(raw_window, subs, "sub_id"))
+
+
+def sound_transactions(joined: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Payments, ``joined`` to their clean subscription, dated within its span: one per natural key (and value
+    of the columns ``per``)."""
     valid = joined.where(
         c("tx_date").isNotNull()
         & c("status").isin(rules.PAYMENT_STATUSES)
@@ -165,9 +187,10 @@ def valid_transactions(raw_window: DataFrame, clean_subs: DataFrame) -> DataFram
         & in_range("tx_date")
         & (c("tx_date") >= c("_start"))
         & (c("_end").isNull() | (c("tx_date") <= c("_end")))
-    ).select("tx_id", *rules.TRANSACTION_KEY, "_clean_sub_id", "amount")
-    kept = keep_lowest(valid, rules.TRANSACTION_KEY, "tx_id")
+    ).select(*per, "tx_id", *rules.TRANSACTION_KEY, "_clean_sub_id", "amount")
+    kept = keep_lowest(valid, [*rules.TRANSACTION_KEY, *per], "tx_id")
     return kept.select(
+        *per,
         c("tx_id").alias("source_tx_id"),
         c("_clean_sub_id").alias("sub_id"),
         "tx_date",

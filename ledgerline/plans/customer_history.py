@@ -34,24 +34,37 @@ def _loads() -> WindowSpec:
     return Window.partitionBy("source_customer_id").orderBy("bound")
 
 
-def loads_of(times: DataFrame, bounds: Sequence) -> DataFrame:
-    """Each ``key`` of ``times`` (``key``, ``time``) with the first of ``bounds`` not before each of its times."""
-    windows = times.sparkSession.createDataFrame(
+def with_load(rows: DataFrame, time: str, bounds: Sequence) -> DataFrame:
+    """``rows`` with the first of ``bounds`` that is not before their ``time``, as ``bound``."""
+    windows = rows.sparkSession.createDataFrame(
         [*zip([EPOCH, *bounds[:-1]], bounds)], "lower TIMESTAMP_NTZ, bound TIMESTAMP_NTZ"
     )
     # A day has few loads, so joining by the day leaves few windows to compare a time with.
     days = windows.withColumn("day", F.explode(F.sequence(F.to_date("lower"), F.to_date("bound"))))
-    hits = times.withColumn("day", F.to_date("time")).join(F.broadcast(days), on="day")
-    return hits.where((c("time") > c("lower")) & (c("time") <= c("bound"))).select("key", "bound").distinct()
+    hits = rows.withColumn("day", F.to_date(time)).join(F.broadcast(days), on="day")
+    return hits.where((c(time) > c("lower")) & (c(time) <= c("bound"))).drop("day", "lower")
+
+
+def loads_of(times: DataFrame, bounds: Sequence) -> DataFrame:
+    """Each ``key`` of ``times`` (``key``, ``time``) with the first of ``bounds`` not before each of its times."""
+    return with_load(times, "time", bounds).select("key", "bound").distinct()
 
 
-def landed_once(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The first row of every id, and when the id landed again (``_again``): from then on no row of it conforms."""
+def landed_again(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ids that landed more than once, and when they did for the second time (``_again``)."""
     landed = raw.where(c("ingested_at").isNotNull())
     copy = F.row_number().over(Window.partitionBy(spec.id_col).orderBy("ingested_at"))
     copies = landed.select(spec.id_col, "ingested_at").join(repeated_ids(landed, spec), on=spec.id_col)
-    again = copies.withColumn("_copy", copy).where(c("_copy") == 2).select(spec.id_col, c("ingested_at").alias("_again"))
-    rows = landed.join(again, on=spec.id_col, how="left")
+    return copies.withColumn("_copy", copy).where(c("_copy") == 2).select(spec.id_col, c("ingested_at").alias("_again"))
+
+
+def landed_once(raw: DataFrame, spec: TableSpec, again: DataFrame | None = None) -> DataFrame:
+    """The first row of every id, and when the id landed again (``_again``): from then on no row of it conforms.
+
+    ``again`` may be given where :func:`landed_again` has been stored: Spark then knows how few rows it has.
+    """
+    again = landed_again(raw, spec) if again is None else again
+    rows = raw.where(c("ingested_at").isNotNull()).join(again, on=spec.id_col, how="left")
     return rows.where(c("_again").isNull() | (c("ingested_at") < c("_again")))
 
 
@@ -83,7 +96,7 @@ def taken(states: DataFrame, bounds: Sequence, kept: Collection) -> DataFrame:
     loads = states.sparkSession.createDataFrame(loads, "bound TIMESTAMP_NTZ, load TIMESTAMP_NTZ")
     rows = states.join(F.broadcast(loads), on="bound").where(c("conforms") & c("load").isNotNull())
     rows = rows.where(c("until").isNull() | (c("until") > c("load")))
-    return rows.drop("bound", "until", "conforms").withColumnRenamed("load", "bound")
+    return rows.drop("bound", "conforms").withColumnRenamed("load", "bound")
 
 
 def _changes(rows: DataFrame, compare: Sequence[Column]) -> DataFrame:

@@ -170,6 +170,11 @@ def subscription_facts(
         .join(dplans, on="source_plan_id", how="inner")
         .join(rollup, on="_cs_id", how="left")
     )
+    return fact_columns(base)
+
+
+def fact_columns(base: DataFrame) -> DataFrame:
+    """Subscription facts of clean subscriptions joined to their customer version, plan and payment totals."""
     out = base.select(
         c("source_sub_id").alias("sub_id"),
         c("_dim_customer_id").alias("customer_id"),
