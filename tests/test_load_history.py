@@ -72,6 +72,10 @@ def test_payments_without_a_fact(spark, folder):
     assert [r[1] for r in found(spark, jobs.dq_fact_transaction_missing, folder)] == [4]
 
 
+def test_a_fact_that_loads_no_longer_compute_misses_later_payments(spark, folder):
+    assert found(spark, jobs.payment_rollup_drift, folder) == [(11, 1, 2, 0, 0, 0, 0, Decimal(20), Decimal(40))]
+
+
 def test_the_last_load_restates_what_its_payment_adds(spark, folder):
     assert found(spark, jobs.mart_restatements, folder) == [("2024-08", "Starter", "NO", 0, 0, 0, Decimal(0), Decimal(7))]
     _, after = jobs.LoadedHistory(spark, folder).last_marts()
