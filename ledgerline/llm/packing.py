@@ -30,6 +30,8 @@ from ledgerline.llm.tokens import BatchEncoder
 from ledgerline.session import shared_root
 
 ENCODED = "doc_id bigint, part int, before bigint, doc_tokens bigint, ids binary"
+# Texts encoded at once: the arrays over their characters take some fifty times as much memory.
+ENCODED_BYTES = 1 << 19
 _encoders: dict[str, BatchEncoder] = {}
 
 
@@ -46,7 +48,7 @@ def encode_documents(docs: DataFrame, spec: str, end_id: int = 1) -> DataFrame:
         encoder = _encoders.get(spec) or _encoders.setdefault(spec, BatchEncoder(spec))
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows, texts in ts.pieces(batch):
+            for rows, texts in ts.pieces(batch, size=ENCODED_BYTES):
                 ids, counts = encoder.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 counts += 1

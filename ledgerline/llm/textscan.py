@@ -108,12 +108,14 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Runs of rows whose texts hold about :data:`PIECE_BYTES` together, one row at least."""
+def pieces(
+    batch: pa.RecordBatch, column: str = "text", size: int = PIECE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Runs of rows whose texts hold at most ``size`` bytes together, one row at least."""
     whole = texts_of(batch.column(column))
     row = 0
     while row < batch.num_rows:
-        end = int(np.searchsorted(whole.bounds, whole.bounds[row] + PIECE_BYTES, "right")) - 1
+        end = int(np.searchsorted(whole.bounds, whole.bounds[row] + size, "right")) - 1
         end = min(max(end, row + 1), batch.num_rows)
         bounds = whole.bounds[row : end + 1]
         yield batch.slice(row, end - row), Texts(whole.data[bounds[0] : bounds[-1]], bounds - bounds[0])

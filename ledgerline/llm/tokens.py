@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import textscan as ts
 
-# Distinct words remembered from batch to batch.
-MEMO_WORDS = 2_000_000
+# Distinct words remembered from batch to batch. Every Python worker has a memo of its own.
+MEMO_WORDS = 500_000
 
 LETTER, NUMBER, OTHER, BLANK = 1, 2, 3, 0
 # Unicode's White_Space property.

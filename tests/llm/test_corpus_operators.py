@@ -5,12 +5,13 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import exact_dedup, line_cleaning, mixing, near_dedup, packing, personal_data
-from ledgerline.llm import quality, repeated_passages, toxicity
+from ledgerline.llm import quality, repeated_passages, textscan, toxicity
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ha") for b in ("lm", "nt", "rsk", "st", "ve", "zo")]
 
@@ -108,6 +109,13 @@ def test_repeated_passages(table):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got) == sorted(expected)
 
 
+def test_pieces_hold_no_more_than_asked_for_but_one_row_at_least():
+    texts = ["abcd", "", "efgh", "ijklmnopqrstuv", "w"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    found = [rows.column("text").to_pylist() for rows, _ in textscan.pieces(batch, size=8)]
+    assert found == [["abcd", "", "efgh"], ["ijklmnopqrstuv"], ["w"]]
+
+
 def test_packing_is_an_exact_round_trip(table):
     spec = packing.vocabulary()
     tokenizer = Tokenizer.from_str(spec)
